@@ -224,3 +224,16 @@ def border_point_audit(spark: SparkSession, root: str) -> DataFrame:
     return (g.withColumn("n_zones", F.size("zone_ids").cast("int")).where(F.col("n_zones") >= 2)
             .select(*REQUEST_KEY, "rider_id", "n_zones", "zone_ids", F.col("zone_ids")[0].alias("chosen_zone")))
 
+
+
+def assign_large_rounds(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S,
+                        epsilon: float = 1.0) -> DataFrame:
+    """Every round matched by the distributed auction, within min(R, D) * epsilon of optimal.
+
+    This is the path rounds take when they exceed one task's budget; running
+    it on every round lets its result be checked against the exact solver.
+    """
+    from curbside.operators.auction import auction_assign
+    inp = _inputs(spark, root, interval_s)
+    edges = C.dispatch_edges(inp.riders, inp.drivers, inp.travel_times).edges
+    return auction_assign(edges, epsilon=epsilon)
