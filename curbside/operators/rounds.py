@@ -44,7 +44,7 @@ def status_timeline(status: DataFrame, interval_s: int) -> DataFrame:
     s = (status.withColumn("b", window_end(F.col("event_ts"), interval_s))
          .groupBy("driver_id", "b").agg(F.max(F.struct("event_ts", "active")).alias("_s")))
     w = Window.partitionBy("driver_id").orderBy("b")
-    return s.select("driver_id", "b", F.col("_s.active").alias("active"),
+    return s.select("driver_id", "b", F.col("_s.active").alias("active"), F.col("_s.event_ts").alias("status_ts"),
                     F.lead("b").over(w).alias("next_b"))
 
 
@@ -56,8 +56,8 @@ def active_windows(status: DataFrame, interval_s: int, first_end, last_end) -> D
     stop = F.least(F.coalesce(shift_seconds(F.col("next_b"), -interval_s), F.lit(last_end).cast("timestamp")),
                    F.lit(last_end).cast("timestamp"))
     return (tl.where(start <= stop)
-            .select("driver_id", F.explode(F.sequence(start, stop, F.expr(f"INTERVAL {int(interval_s)} SECONDS")))
-                    .alias("window_end")))
+            .select("driver_id", "status_ts",
+                    F.explode(F.sequence(start, stop, F.expr(f"INTERVAL {int(interval_s)} SECONDS"))).alias("window_end")))
 
 
 def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_end) -> DataFrame:
@@ -77,7 +77,8 @@ def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_
 
 def round_drivers(rounds: DataFrame, status: DataFrame, pings: DataFrame, index: ZoneIndex,
                   interval_s: int) -> DataFrame:
-    """Available drivers of every round with their latest position and zone.
+    """Available drivers of every round with their latest position and zone
+    (``status_ts`` is the time of the status event that made them available).
 
     A driver belongs to round (m, w) when its latest status before ``w`` is
     active and the zone of its latest usable ping before ``w`` (lowest id
@@ -86,22 +87,23 @@ def round_drivers(rounds: DataFrame, status: DataFrame, pings: DataFrame, index:
     keys = rounds.select(*ROUND).distinct()
     bounds = keys.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
     schema = ("market_id bigint, window_end timestamp, driver_id bigint, lat double, lon double, "
-              "pos_ts timestamp, zone_id bigint")
+              "pos_ts timestamp, zone_id bigint, status_ts timestamp")
     if bounds["lo"] is None:
         return rounds.sparkSession.createDataFrame([], schema)
     lo, hi = bounds["lo"], bounds["hi"]
     avail = active_windows(status, interval_s, lo, hi)
     pos = position_timeline(pings, index, interval_s, hi)
     pos_struct = F.struct("lat", "lon", "pos_ts", "zone_id", "market_id")
-    rows = (avail.select("driver_id", F.col("window_end").alias("t"), F.lit(1).alias("_kind"),
+    rows = (avail.select("driver_id", "status_ts", F.col("window_end").alias("t"), F.lit(1).alias("_kind"),
                          F.lit(None).cast(pos.select(pos_struct.alias("p")).schema["p"].dataType).alias("p"))
-            .unionByName(pos.select("driver_id", F.col("b").alias("t"), F.lit(0).alias("_kind"), pos_struct.alias("p"))))
+            .unionByName(pos.select("driver_id", F.lit(None).cast("timestamp").alias("status_ts"), F.col("b").alias("t"),
+                                    F.lit(0).alias("_kind"), pos_struct.alias("p"))))
     w = (Window.partitionBy("driver_id").orderBy("t", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled = (rows.withColumn("p", F.last("p", ignorenulls=True).over(w))
               .where((F.col("_kind") == 1) & F.col("p.market_id").isNotNull())
               .select(F.col("p.market_id").alias("market_id"), F.col("t").alias("window_end"), "driver_id",
-                      "p.lat", "p.lon", "p.pos_ts", "p.zone_id"))
+                      "p.lat", "p.lon", "p.pos_ts", "p.zone_id", "status_ts"))
     return filled.join(keys, ROUND, "left_semi")
 
 

@@ -34,7 +34,7 @@ def dedupe_requests(spark: SparkSession, root: str, interval_s: int = DEFAULT_IN
 
 def locate_drivers(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
     """Round drivers: available drivers of each round's market with position and zone."""
-    return _inputs(spark, root, interval_s).drivers
+    return _inputs(spark, root, interval_s).drivers.select(*ROUND, "driver_id", "lat", "lon", "pos_ts", "zone_id")
 
 
 def round_counts(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
