@@ -170,7 +170,7 @@ def dispatch_edges(riders: DataFrame, drivers: DataFrame, travel_times: DataFram
     zp = (zp.withColumn("zone_rank", F.lit(1) + F.sum("n_in_zone").over(w_avg) - F.sum("n_in_zone").over(w_tie))
             .withColumn("fallback", F.col("avg_s") + F.lit(rules.sigmas) * F.col("std_s"))
             .withColumn("short", F.col("zone_rank") <= F.lit(rules.shortlist_factor) * F.col("n_riders"))
-            .persist())
+            .checkpoint(eager=True))
 
     r = riders.select(*ROUND, "rider_id", F.col("zone_id").alias("dst_zone"),
                       F.col("lat").alias("rider_lat"), F.col("lon").alias("rider_lon"))

@@ -70,7 +70,7 @@ def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_
           .groupBy("driver_id", "b").agg(F.max_by(F.struct("ts", "lat", "lon"), key).alias("_p"))
           .select("driver_id", "b", F.col("_p.ts").alias("pos_ts"), F.col("_p.lat").alias("lat"),
                   F.col("_p.lon").alias("lon"))
-          .persist())
+          .checkpoint(eager=True))
     zones = lowest_zone(locate_points(pb, index), ["driver_id", "b"])
     return pb.join(zones, ["driver_id", "b"], "left")
 

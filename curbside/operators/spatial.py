@@ -47,7 +47,7 @@ def build_zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
               .withColumn("_maxx", F.array_max(F.transform("_edges", lambda e: e["ax"])))
               .withColumn("_miny", F.array_min(F.transform("_edges", lambda e: e["ay"])))
               .withColumn("_maxy", F.array_max(F.transform("_edges", lambda e: e["ay"])))
-              .persist())
+              .checkpoint(eager=True))
     stats = shapes.agg(F.count(F.lit(1)).alias("n"),
                        F.coalesce(F.sum(F.size("_edges")), F.lit(0)).alias("e")).first()
     broadcastable = stats["e"] <= broadcast_max_edges

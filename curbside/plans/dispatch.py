@@ -89,7 +89,7 @@ def route_shortlist(spark: SparkSession, root: str, interval_s: int = DEFAULT_IN
 
 
 def _pair_costs(inp: DispatchInputs, rules: C.CostRules, provider) -> DataFrame:
-    attached = C.rank_drivers(_attached(inp, rules)).persist()
+    attached = C.rank_drivers(_attached(inp, rules)).checkpoint(eager=True)
     routed = C.route_shortlist(C.shortlist(attached, rules.shortlist_factor), provider)
     return C.pair_costs(attached, routed, rules)
 
@@ -121,7 +121,7 @@ class DispatchRun:
         self.inp = inp
         self.rules = rules
         self.round_edges = C.dispatch_edges(inp.riders, inp.drivers, inp.travel_times, provider, rules)
-        self.assignment = solve_rounds(self.round_edges.edges).persist()
+        self.assignment = solve_rounds(self.round_edges.edges).checkpoint(eager=True)
 
     def rides(self) -> DataFrame:
         r = self.inp.riders.select(*ROUND, "rider_id", "request_ts", F.col("lat").alias("pickup_lat"),
@@ -237,3 +237,37 @@ def assign_large_rounds(spark: SparkSession, root: str, interval_s: int = DEFAUL
     inp = _inputs(spark, root, interval_s)
     edges = C.dispatch_edges(inp.riders, inp.drivers, inp.travel_times).edges
     return auction_assign(edges, epsilon=epsilon)
+
+
+def _latest_rides(rides: DataFrame, as_of) -> DataFrame:
+    r = rides if as_of is None else rides.where(F.col("window_end") <= F.lit(as_of).cast("timestamp"))
+    newest = r.groupBy("market_id").agg(F.max("window_end").alias("window_end"))
+    return (r.join(newest, ROUND, "left_semi")
+            .select(*ROUND, "rider_id", "driver_id", "pickup_lat", "pickup_lon", "driver_lat", "driver_lon"))
+
+
+def latest_rides(spark: SparkSession, root: str, as_of=None, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
+    """Rides of each market's newest round with rides, at or before ``as_of`` (default: all)."""
+    return _latest_rides(DispatchRun(_inputs(spark, root, interval_s)).rides(), as_of)
+
+
+def dispatch_snapshot(spark: SparkSession, root: str, as_of=None, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
+    """Map snapshot at ``as_of``: free drivers, waiting riders, assigned drivers and pickups.
+
+    ``as_of`` defaults to one microsecond after the newest request or status event.
+    """
+    from curbside.plans import fleet as FP
+    inp = _inputs(spark, root, interval_s)
+    if as_of is None:
+        events = inp.requests.select(F.col("request_ts").alias("t")).unionByName(inp.status.select(F.col("event_ts").alias("t")))
+        as_of = FP._now_after(events, "t")
+    free = FP.available_driver_points(spark, root, as_of).select(F.lit("free_driver").alias("layer"),
+                                                                  F.col("driver_id").alias("id"), "lat", "lon")
+    waiting = FP.waiting_riders(spark, root, as_of, interval_s).select(F.lit("waiting_rider").alias("layer"),
+                                                                        F.col("rider_id").alias("id"), "lat", "lon")
+    last = _latest_rides(DispatchRun(inp).rides(), as_of)
+    assigned = last.select(F.lit("assigned_driver").alias("layer"), F.col("driver_id").alias("id"),
+                           F.col("driver_lat").alias("lat"), F.col("driver_lon").alias("lon"))
+    pickups = last.select(F.lit("assigned_pickup").alias("layer"), F.col("rider_id").alias("id"),
+                          F.col("pickup_lat").alias("lat"), F.col("pickup_lon").alias("lon"))
+    return free.unionByName(waiting).unionByName(assigned).unionByName(pickups)

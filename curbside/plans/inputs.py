@@ -22,7 +22,8 @@ class DispatchInputs:
     """Raw tables of one deployment and the derived frames most jobs share.
 
     Frames reused by several branches of a job (zones, round riders and
-    drivers) are persisted; everything else stays lazy so Catalyst can prune
+    drivers) are checkpointed to the shared checkpoint folder, which keeps
+    later plans small and survives lost executors; everything else stays lazy so Catalyst can prune
     columns and push filters into the Parquet scans.
     """
 
@@ -82,7 +83,7 @@ class DispatchInputs:
     @cached_property
     def riders(self) -> DataFrame:
         """Round riders: one request per (market, window, rider)."""
-        return RO.round_riders(self.located_requests, self.interval_s).persist()
+        return RO.round_riders(self.located_requests, self.interval_s).checkpoint(eager=True)
 
     @cached_property
     def rounds(self) -> DataFrame:
@@ -91,4 +92,4 @@ class DispatchInputs:
     @cached_property
     def drivers(self) -> DataFrame:
         """Round drivers: available drivers located in the round's market."""
-        return RO.round_drivers(self.rounds, self.status, self.pings, self.index, self.interval_s).persist()
+        return RO.round_drivers(self.rounds, self.status, self.pings, self.index, self.interval_s).checkpoint(eager=True)
