@@ -9,9 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "curbside",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the dispatch jobs.
 
+    ``checkpoint_dir`` must be a folder that the driver and all executors
+    share; leave it out where the cluster already sets ``spark.checkpoint.dir``,
+    which can only be given before the session starts.
+
     Adaptive query execution re-plans joins from runtime sizes and splits
     skewed shuffle partitions, which matters because one market, one taxi rank
     or one probe device can hold a large share of all rows.
@@ -29,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "curbside",
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 

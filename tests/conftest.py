@@ -11,10 +11,9 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 @pytest.fixture(scope="session")
 def spark():
     from curbside.session import build_session
-    session = build_session("local[4]", app_name="curbside-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="curbside-tests", shuffle_partitions=4,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="curbside-ck-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="curbside-ck-"))
     yield session
 
 
