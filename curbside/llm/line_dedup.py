@@ -1,10 +1,11 @@
 """Removal of passages that repeat across a corpus, found line by line.
 
-Every run of three consecutive lines is a window.  Windows are compared over
-the whole corpus by a 128-bit hash; the first occurrence (smallest document id,
-then position) stays and the lines that later occurrences cover go.  Windows
-overlap, so a repeated passage of any length from three lines up is covered
-without gaps.
+Every run of three consecutive lines is a window, and so is every single line
+of fifty words or more, which may stand alone between other lines.  Windows are
+compared over the whole corpus by a 128-bit hash; the first occurrence (smallest
+document id, then position) stays and the lines that later occurrences cover
+go.  Windows overlap, so a repeated passage of any length from three lines up is
+covered without gaps.
 """
 
 from __future__ import annotations
@@ -17,46 +18,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 WINDOW_LINES = 3
+LONG_LINE_WORDS = 50
 STEP_ROWS = 512
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, pos, h1, h2`` of every window; blank windows are left out.
+    """``doc_id, pos, lines, h1, h2`` of every window; blank windows are left out.
 
     Lines are compared without surrounding blanks.  ``pos`` counts from 0.
     """
-    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), F.trim).alias("lines"))
+    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda x: F.trim(x)).alias("lines"))
     hashed = lines.select("doc_id", F.transform("lines", lambda x: F.struct(
-        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_LINES), x).alias("b"),
-        (x == "").alias("blank"))).alias("line"))
+        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_LINES), x).alias("b"), (x == "").alias("blank"),
+        (F.length(x) - F.length(F.replace(x, F.lit(" "))) >= LONG_LINE_WORDS - 1).alias("long"))).alias("line"))
+    places = F.sequence(F.lit(0), F.size("line") - 1)
 
-    def window(i):
-        a, b, c = (F.get("line", i + k) for k in range(WINDOW_LINES))
-        return F.struct(i.cast("int").alias("pos"), F.xxhash64(a["a"], b["a"], c["a"]).alias("h1"),
-                        F.xxhash64(a["b"], b["b"], c["b"]).alias("h2"),
-                        (a["blank"] & b["blank"] & c["blank"]).alias("blank"))
+    def window(i, n):
+        part = [F.get("line", i + k) for k in range(n)]
+        return F.struct(i.cast("int").alias("pos"), F.lit(n).alias("lines"), F.xxhash64(*[x["a"] for x in part]).alias("h1"),
+                        F.xxhash64(*[x["b"] for x in part]).alias("h2"))
 
-    return (hashed.where(F.size("line") >= WINDOW_LINES)
-            .select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("line") - WINDOW_LINES), window)).alias("w"))
-            .where(~F.col("w.blank")).select("doc_id", "w.pos", "w.h1", "w.h2"))
+    runs = F.transform(F.filter(places, lambda i: (i <= F.size("line") - WINDOW_LINES) & ~(
+        F.get("line", i)["blank"] & F.get("line", i + 1)["blank"] & F.get("line", i + 2)["blank"])), lambda i: window(i, WINDOW_LINES))
+    single = F.transform(F.filter(places, lambda i: F.get("line", i)["long"]), lambda i: window(i, 1))
+    return hashed.select("doc_id", F.explode(F.concat(runs, single)).alias("w")).select("doc_id", "w.*")
 
 
-def repeated_positions(docs: DataFrame) -> DataFrame:
-    """Per document, the windows that occur again elsewhere: ``first`` holds the
-    positions of first occurrences, ``later`` those of all others."""
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Per document, the lines in windows that occur again elsewhere: ``first``
+    those of first occurrences, ``later`` those of all others."""
     windows = line_windows(docs)
     seen = (windows.groupBy("h1", "h2")
             .agg(F.min(F.struct("doc_id", "pos")).alias("kept"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").drop("n"))
     hits = windows.join(seen, ["h1", "h2"]).select(
-        "doc_id", "pos", (F.struct("doc_id", "pos") == F.col("kept")).alias("is_first"))
+        "doc_id", F.sequence("pos", F.col("pos") + F.col("lines") - 1).alias("covered"),
+        (F.struct("doc_id", "pos") == F.col("kept")).alias("is_first"))
     return hits.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("is_first"), F.col("pos"))).alias("first"),
-        F.collect_list(F.when(~F.col("is_first"), F.col("pos"))).alias("later"))
-
-
-def covered(positions: Iterable[int]) -> set[int]:
-    return {p + k for p in positions for k in range(WINDOW_LINES)}
+        F.flatten(F.collect_set(F.when(F.col("is_first"), F.col("covered")))).alias("first"),
+        F.flatten(F.collect_set(F.when(~F.col("is_first"), F.col("covered")))).alias("later"))
 
 
 def _without_covered(text: str | None, first: list[int] | None, later: list[int] | None) -> tuple[str | None, int, int]:
@@ -65,7 +65,7 @@ def _without_covered(text: str | None, first: list[int] | None, later: list[int]
     A line of a first occurrence stays even where a later one overlaps it.
     """
     lines = [] if text is None else text.split("\n")
-    gone = covered(later or ()) - covered(first or ())
+    gone = set(later or ()) - set(first or ())
     return "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(lines), len(gone)
 
 
@@ -74,13 +74,13 @@ def remove_repeated_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataF
 
     Takes ``doc_id, text`` and returns ``doc_id, text, n_lines, n_removed`` and
     the ``carried`` columns, one row per input row.  A null text stays null and
-    an empty one empty; a document of fewer than three lines is unchanged.  Of
+    an empty one empty.  Documents of fewer than three short lines are unchanged.  Of
     exact copies the one with the smallest id keeps its text.  Rows with a null
     id are never changed and no other row loses lines to them.  Ids are taken as
     unique; rows that repeat one lose the positions that any of them loses.
     """
     texts = docs.select("doc_id", "text", *carried)
-    hits = repeated_positions(texts.where(F.col("doc_id").isNotNull()))
+    hits = repeated_lines(texts.where(F.col("doc_id").isNotNull()))
     rows = texts.join(hits, "doc_id", "left").select("doc_id", *carried, "text", "first", "later")
 
     def rebuild(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

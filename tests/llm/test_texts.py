@@ -18,17 +18,21 @@ def by_id(df):
 def test_line_removal_equals_brute_force(spark):
     rng = random.Random(3)
     texts = ["\n".join(rng.choices("abcdef", k=rng.randint(0, 12))) for _ in range(60)] + ODD_TEXTS + ["a\na\na\na\na"]
+    long = " ".join("w" * (k % 5 + 1) for k in range(50))
+    texts += [f"1\n{long}\n2", f"3\n{long} \n4\n{long}", long[2:] + "\n5", long[2:] + "\n6"]  # the last two have 49 words
     first, marks = {}, []
     for i, t in enumerate(texts):
         lines = [x.strip(" ") for x in (t or "").split("\n")]
-        for p in range(len(lines) - 2):
-            if any(lines[p:p + 3]):
-                marks.append((i, p, first.setdefault(tuple(lines[p:p + 3]), (i, p))))
-    repeated = {f for i, p, f in marks if f != (i, p)}
+        for n in (3, 1):
+            for p in range(len(lines) - n + 1):
+                window = tuple(lines[p:p + n])
+                if any(window) and (n == 3 or len(window[0].split(" ")) >= 50):
+                    marks.append((i, p, n, first.setdefault(window, (i, p))))
+    repeated = {(f, n) for i, p, n, f in marks if f != (i, p)}
     got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts), ["source"]))
     for i, t in enumerate(texts):
-        keep = {p + k for j, p, _ in marks if j == i and (i, p) in repeated for k in range(3)}
-        gone = {p + k for j, p, f in marks if j == i and f != (i, p) for k in range(3)} - keep
+        keep = {p + k for j, p, n, f in marks if j == i and f == (i, p) and (f, n) in repeated for k in range(n)}
+        gone = {p + k for j, p, n, f in marks if j == i and f != (i, p) for k in range(n)} - keep
         expected = t if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone)
         assert (got[i]["text"], got[i]["n_removed"]) == (expected, len(gone))
 
