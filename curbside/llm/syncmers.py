@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,13 +93,8 @@ def with_next(docs: DataFrame, order: Column, columns: list[str]) -> DataFrame:
     keyed = docs.select(*columns, order.alias("place"))
     marks = keyed.select(F.col("place").cast("double")).approxQuantile(
         "place", [i / (8 * width) for i in range(1, 8 * width)], 0.02 / width)
-    bounds = F.array(*[F.lit(m) for m in sorted(set(marks))]).cast("array<double>")
-    # Binary search by halving the list of bounds.
-    part, steps = F.lit(0), max(1, len(set(marks))).bit_length()
-    for k in reversed(range(steps)):
-        ahead = part + F.lit(1 << k)
-        part = F.when(F.coalesce(F.get(bounds, ahead - 1), F.lit(float("inf"))) <= F.col("place"), ahead).otherwise(part)
-    keyed = keyed.withColumn("part", part)
+    ranges = Bucketizer(splits=[-float("inf"), *sorted({0.0, *marks}), float("inf")], inputCol="place", outputCol="range")
+    keyed = ranges.transform(keyed).withColumn("part", F.col("range").cast("int")).drop("range")
     heads = sorted((r["part"], r["head"]) for r in keyed.groupBy("part").agg(F.min("place").alias("head")).collect())
     extra = docs.sparkSession.createDataFrame(
         [(head, heads[i - 1][0]) for i, (_, head) in enumerate(heads)], "place bigint, before int")
