@@ -163,6 +163,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if source:
             source.close()
 
-    stretch = F.floor(F.col("offset") / (4 * READ_BYTES))
-    return (index.select("archive", "offset", "length").repartition("archive", stretch)
+    # Tasks are sized by the bytes they fetch, not by their few index rows.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    stretch = F.floor(F.col("offset") / (2 * READ_BYTES))
+    return (index.select("archive", "offset", "length").repartition(1 + total // (2 * READ_BYTES), "archive", stretch)
             .sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_SCHEMA))
