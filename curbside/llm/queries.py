@@ -100,7 +100,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs = table(spark, root, "documents")
     known = table(spark, root, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
+    lexicon = toxicity.fit_lexicon(docs, known)
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import nsmallest
+from sys import intern
 from zlib import crc32
 
 import ahocorasick
@@ -90,7 +91,7 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
     """
     # Copies would make chance look like evidence: one text counts of those that share their lowest word hashes.
     words = {(tuple(nsmallest(3, (crc32(w.encode()) for w in ws))), y): ws
-             for ws, y in ((set(fold(t).split()), y) for t, y in zip(texts, toxic))}
+             for ws, y in ((set(map(intern, fold(t).split())), y) for t, y in zip(texts, toxic))}
     bad = [ws for (_, y), ws in words.items() if y]
     clean = [ws for (_, y), ws in words.items() if not y]
     if not bad or not clean:
@@ -120,13 +121,15 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
     return lexicon
 
 
-def fit_lexicon(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lexicon:
-    """Learn from ``doc_id, text, toxic`` rows: a sample of ``sample_docs`` of
-    them, chosen by a hash of the id.  Rows without text or label do not count."""
-    rows = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).distinct()
-    sample = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
-    return learn_lexicon([r["text"] for r in sample], [int(r["toxic"]) for r in sample])
+def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lexicon:
+    """Learn from the texts of ``docs`` (``doc_id, text``) that ``labels``
+    (``doc_id, toxic``) marks 0 or 1: a sample of ``sample_docs`` of the labels,
+    chosen by a hash of the id.  Rows without text or label do not count."""
+    chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("is_toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
+    sample = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .orderBy("doc_id").select("text", "is_toxic").collect())
+    return learn_lexicon([r["text"] for r in sample], [r["is_toxic"] for r in sample])
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

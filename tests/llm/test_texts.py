@@ -126,7 +126,7 @@ def labelled():
 
 def test_toxicity_of_held_out_texts(spark, labelled):
     rows = spark.createDataFrame(labelled, "doc_id bigint, text string, toxic int")
-    lexicon = toxicity.fit_lexicon(rows.where("doc_id < 300"))
+    lexicon = toxicity.fit_lexicon(rows, rows.where("doc_id < 300"))
     got = by_id(toxicity.score_toxicity(rows, lexicon))
     assert sum(got[i]["predicted"] == y for i, _, y in labelled if i >= 300) >= 97
     left = toxicity.without_toxic(rows, lexicon)
@@ -142,4 +142,4 @@ def test_toxicity_exceptions_and_empty_labels(spark):
     matcher = harmless.matcher()
     assert harmless.density(matcher, "Scunthorpe, a town") == 0 < harmless.density(matcher, "you scunner")
     docs = documents(spark, ["a", None]).selectExpr("doc_id", "text", "cast(null as int) toxic")
-    assert toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs)).where("score > 0").count() == 0
+    assert toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs, docs)).where("score > 0").count() == 0
