@@ -26,8 +26,7 @@ def kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon, learned from ``labels``, does not reject."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.fit_lexicon(docs, table(spark, sf_dir, "labels"))
     return toxicity.without_toxic(docs, lexicon).select(*COLUMNS)
 
 
