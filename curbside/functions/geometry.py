@@ -2,13 +2,12 @@
 
 Zone shapes are ``array<array<array<struct<lon, lat>>>>``: polygons, each a
 list of rings (outer ring first, then holes), each ring its vertices with the
-closing vertex repeated.  WKT text is converted to JSON arrays with regular
-expressions and parsed natively, so no per-row Python runs.
+closing vertex repeated.  WKT text is split at its brackets and commas, so
+outlines may have any number of vertices, and no per-row Python runs.
 
-Point-in-polygon is evaluated on coordinates scaled to integers of 1e-7
-degree.  Inputs carry at most seven decimals, so the scaled values are exact
-and the on-edge test (two cross-product terms compared, never subtracted) has
-no rounding error: a point on a shared border is in every zone it touches.
+Point-in-polygon works on integers of 1e-7 degree plus the point's remainder
+below that unit.  Coordinates with up to seven decimals have no remainder and
+are compared exactly: a point on a shared border is in every zone it touches.
 """
 
 from __future__ import annotations
@@ -19,35 +18,32 @@ from pyspark.sql import functions as F
 SCALE = 10_000_000  # integer units per degree
 
 _NUM = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
-_PAIR = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_PAIR}(?:\s*,\s*{_PAIR})*\s*\)"
-_POLY = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
-POLYGON_RE = rf"(?i)^\s*POLYGON\s*{_POLY}\s*$"
-MULTIPOLYGON_RE = rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_POLY}(?:\s*,\s*{_POLY})*\s*\)\s*$"
+PAIR_RE = rf"^\s*{_NUM}\s+{_NUM}\s*$"
+MAX_DEGREES = 1000.0  # points further out lie in no zone
 
 SHAPE_TYPE = "array<array<array<struct<lon:double,lat:double>>>>"
 
 
-def _wkt_body_json(wkt: Column) -> Column:
-    body = F.regexp_replace(wkt, r"^\s*[A-Za-z]+\s*", "")
-    body = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]")
-    body = F.regexp_replace(body, r"\(", "[")
-    return F.regexp_replace(body, r"\)", "]")
-
-
 def wkt_to_shape(wkt: Column) -> Column:
     """Parse POLYGON / MULTIPOLYGON WKT into the nested shape structure.
 
     Text that is not a valid polygon or multipolygon (bad syntax, a ring that
     is not closed or has fewer than four vertices) gives null, never an error.
     """
-    body = _wkt_body_json(wkt)
-    as_multi = F.when(wkt.rlike(MULTIPOLYGON_RE), body).when(
-        wkt.rlike(POLYGON_RE), F.concat(F.lit("["), body, F.lit("]")))
-    raw = F.from_json(as_multi, "array<array<array<array<double>>>>")
-    shape = F.transform(raw, lambda poly: F.transform(poly, lambda ring: F.transform(
-        ring, lambda p: F.struct(p.getItem(0).alias("lon"), p.getItem(1).alias("lat")))))
-    rings_ok = F.forall(F.flatten(shape), lambda ring: (F.size(ring) >= 4) & (
+    kind = F.upper(F.regexp_extract(wkt, r"^\s*([A-Za-z]+)\s*\(", 1))
+    body = F.regexp_replace(F.regexp_replace(wkt, r"^\s*[A-Za-z]+", ""), r"\s*([(),])\s*", "$1")
+    inner = lambda n: F.substring(body, F.lit(n + 1), F.length(body) - 2 * n)
+    polygons = F.when((kind == "POLYGON") & body.like("((%))"), F.array(inner(2))).when(
+        (kind == "MULTIPOLYGON") & body.like("(((%)))"), F.split(inner(3), r"\)\),\(\("))
+
+    def vertex(pair):
+        parts = F.split(F.trim(pair), r"\s+")
+        return F.when(pair.rlike(PAIR_RE), F.struct(
+            parts.getItem(0).cast("double").alias("lon"), parts.getItem(1).cast("double").alias("lat")))
+
+    shape = F.transform(polygons, lambda poly: F.transform(
+        F.split(poly, r"\),\("), lambda ring: F.transform(F.split(ring, ","), vertex)))
+    rings_ok = F.forall(F.flatten(shape), lambda ring: F.forall(ring, lambda p: p.isNotNull()) & (F.size(ring) >= 4) & (
         (ring.getItem(0)["lon"] == F.element_at(ring, -1)["lon"])
         & (ring.getItem(0)["lat"] == F.element_at(ring, -1)["lat"])))
     return F.when(rings_ok, shape)
@@ -85,42 +81,48 @@ def n_vertices(shape: Column) -> Column:
 
 
 def scaled(c: Column) -> Column:
-    """Degrees to exact integer units of 1e-7 degree."""
-    return F.round(c * F.lit(float(SCALE))).cast("bigint")
+    """Degrees to whole units of 1e-7 degree; null for NaN and far out of range."""
+    return F.when(F.abs(c) <= MAX_DEGREES, F.round(c * F.lit(float(SCALE))).cast("bigint"))
+
+
+def remainder(c: Column, units: Column) -> Column:
+    """What ``units``, the scaled value of ``c``, leaves out; exactly 0 up to seven decimals."""
+    return F.when(units / F.lit(float(SCALE)) == c, F.lit(0.0)).otherwise(c * F.lit(float(SCALE)) - units)
 
 
-def shape_edges(shape: Column) -> Column:
-    """All ring edges of a shape as ``array<struct<ax, ay, bx, by>>`` in scaled units."""
+def polygon_edges(shape: Column) -> Column:
+    """Per polygon, the edges of all its rings as ``struct<ax, ay, bx, by>`` in scaled units."""
     def ring_edges(ring):
         return F.transform(F.sequence(F.lit(1), F.size(ring) - 1), lambda i: F.struct(
             scaled(F.element_at(ring, i)["lon"]).alias("ax"),
             scaled(F.element_at(ring, i)["lat"]).alias("ay"),
             scaled(F.element_at(ring, i + 1)["lon"]).alias("bx"),
             scaled(F.element_at(ring, i + 1)["lat"]).alias("by")))
-    return F.flatten(F.transform(F.flatten(shape), ring_edges))
+    return F.transform(shape, lambda poly: F.flatten(F.transform(poly, ring_edges)))
 
 
-def edges_contain(edges: Column, px: Column, py: Column) -> Column:
-    """True when the scaled point is inside the shape or on its boundary.
+def polygons_contain(polygons: Column, px: Column, py: Column, fx: Column, fy: Column) -> Column:
+    """True when the point is inside one of the polygons or on its boundary.
 
-    Boundary: the point is collinear with an edge and inside its bounding box.
-    Interior: even-odd count of edge crossings of a ray towards +x, with a
-    half-open rule so that a ray through a vertex counts once.  Even-odd over
-    all rings handles holes and multipolygons; a point on a hole's edge is on
-    the boundary and therefore in the zone.
+    The point is ``px + fx, py + fy``: scaled units and remainder.  Boundary: it
+    is collinear with an edge and inside the edge's bounding box.  Interior:
+    a ray towards +x crosses the polygon's rings an odd number of times, which
+    leaves out its holes.  A half-open rule counts a ray through a vertex once.
     """
-    def t1(e):
-        return (e["bx"] - e["ax"]) * (py - e["ay"])
-
-    def t2(e):
-        return (e["by"] - e["ay"]) * (px - e["ax"])
-
-    on_edge = F.exists(edges, lambda e: (t1(e) == t2(e))
-                       & (px >= F.least(e["ax"], e["bx"])) & (px <= F.greatest(e["ax"], e["bx"]))
-                       & (py >= F.least(e["ay"], e["by"])) & (py <= F.greatest(e["ay"], e["by"])))
-    crossings = F.size(F.filter(edges, lambda e: ((e["ay"] > py) != (e["by"] > py)) & F.when(
-        e["by"] > e["ay"], t1(e) > t2(e)).otherwise(t1(e) < t2(e))))
-    return on_edge | (F.pmod(crossings, F.lit(2)) == 1)
+    x, y = px + fx, py + fy
+
+    def side(e):
+        whole = (e["bx"] - e["ax"]) * (py - e["ay"]) - (e["by"] - e["ay"]) * (px - e["ax"])
+        return whole + ((e["bx"] - e["ax"]) * fy - (e["by"] - e["ay"]) * fx)
+
+    def on_edge(e):
+        return ((x >= F.least(e["ax"], e["bx"])) & (x <= F.greatest(e["ax"], e["bx"]))
+                & (y >= F.least(e["ay"], e["by"])) & (y <= F.greatest(e["ay"], e["by"])) & (side(e) == 0))
+
+    def crossed(e):
+        return ((e["ay"] > y) != (e["by"] > y)) & ((side(e) > 0) == (e["by"] > e["ay"]))
+
+    return F.exists(polygons, lambda edges: F.exists(edges, on_edge) | (F.size(F.filter(edges, crossed)) % 2 == 1))
 
 
 def distinct_vertex_centre(shape: Column) -> Column:

@@ -3,9 +3,8 @@
 Rounds are independent problems, so the parallelism is across rounds: the
 edge table is grouped by round and each group is solved exactly with a
 shortest-augmenting-path (Hungarian / Jonker-Volgenant style) solver in
-NumPy.  A round whose edge count exceeds ``max_edges_per_task`` is never
-pulled into one task; it goes to the distributed auction in
-``operators.auction`` instead.
+NumPy.  The solver works on the edges alone, so its memory grows with them and
+not with riders times drivers.
 """
 
 from __future__ import annotations
@@ -25,115 +24,85 @@ ROUND = ["market_id", "window_end"]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ASSIGNMENT_SCHEMA = "market_id bigint, window_end timestamp, rider_id bigint, driver_id bigint, cost_s double"
-MAX_EDGES_PER_TASK = 1_000_000
 
 
-def min_cost_assignment(cost: np.ndarray) -> np.ndarray:
-    """Exact rectangular assignment for an ``n x m`` matrix with ``n <= m``.
+def sparse_assignment(row: np.ndarray, col: np.ndarray, cost: np.ndarray, n: int, m: int) -> np.ndarray:
+    """Exact assignment of ``n`` rows to ``m`` columns over the given edges.
 
-    ``cost`` holds ``inf`` where no edge exists.  Returns, for each row, the
-    chosen column (or -1 when the row could only be matched through a missing
-    edge).  Shortest augmenting paths with row/column potentials; ties are
-    broken by the lowest column index, so equal input gives equal output.
+    Returns each row's column, or -1.  As many rows as possible are matched, at
+    the smallest total cost.  Every row has a stand-in column of its own at a
+    price above any sum of real edges, which leaves it unmatched.  Shortest
+    augmenting paths with row and column potentials; equal input gives equal
+    output.
     """
-    n, m = cost.shape
-    if n == 0 or m == 0:
-        return np.full(n, -1, dtype=np.int64)
-    finite = cost[np.isfinite(cost)]
-    big = (float(np.abs(finite).max()) + 1.0) * (n + 1) if finite.size else 1.0
-    a = np.where(np.isfinite(cost), cost, big)
-    u = np.zeros(n + 1)
-    v = np.zeros(m + 1)
-    p = np.zeros(m + 1, dtype=np.int64)   # p[j]: row (1-based) matched to column j
-    way = np.zeros(m + 1, dtype=np.int64)
+    high = (float(np.abs(cost).max(initial=0)) + 1.0) * (n + 1)
+    row, col = np.r_[row, np.arange(n)], np.r_[col, m + np.arange(n)] + 1
+    cost = np.r_[cost.astype(float), np.full(n, high)]
+    order = np.lexsort((col, row))
+    row, col, cost = row[order], col[order], cost[order]
+    starts = np.searchsorted(row, np.arange(n + 1))
+    u, v = np.zeros(n + 1), np.zeros(m + n + 1)
+    owner = np.zeros(m + n + 1, dtype=np.int64)   # row (from 1) matched to each column (from 1)
+    way = np.zeros(m + n + 1, dtype=np.int64)
     for i in range(1, n + 1):
-        p[0] = i
-        j0 = 0
-        minv = np.full(m + 1, np.inf)
-        used = np.zeros(m + 1, dtype=bool)
+        owner[0] = i
+        j = 0
+        least = np.full(m + n + 1, np.inf)
+        used = np.zeros(m + n + 1, dtype=bool)
         while True:
-            used[j0] = True
-            i0 = p[j0]
-            free = ~used[1:]
-            cur = a[i0 - 1] - u[i0] - v[1:]
-            better = free & (cur < minv[1:])
-            minv[1:][better] = cur[better]
-            way[1:][better] = j0
-            masked = np.where(free, minv[1:], np.inf)
-            j1 = int(np.argmin(masked)) + 1
-            delta = masked[j1 - 1]
-            u[p[used]] += delta
+            used[j] = True
+            i0 = owner[j]
+            edges = slice(starts[i0 - 1], starts[i0])
+            c = col[edges]
+            reduced = cost[edges] - u[i0] - v[c]
+            better = ~used[c] & (reduced < least[c])
+            least[c[better]] = reduced[better]
+            way[c[better]] = j
+            open_least = np.where(used, np.inf, least)
+            j = int(np.argmin(open_least))
+            delta = open_least[j]
+            u[owner[used]] += delta
             v[used] -= delta
-            minv[1:][free] -= delta
-            j0 = j1
-            if p[j0] == 0:
+            least[~used] -= delta
+            if owner[j] == 0:
                 break
-        while j0:
-            j1 = way[j0]
-            p[j0] = p[j1]
-            j0 = j1
-    rows = np.full(n, -1, dtype=np.int64)
-    for j in range(1, m + 1):
-        if p[j]:
-            rows[p[j] - 1] = j - 1
-    chosen = rows >= 0
-    rows[chosen & ~np.isfinite(cost[np.arange(n), np.maximum(rows, 0)])] = -1
-    return rows
+        while j:
+            owner[j] = owner[way[j]]
+            j = way[j]
+    out = np.full(n, -1, dtype=np.int64)
+    taken = np.flatnonzero(owner[1:m + 1])
+    out[owner[taken + 1] - 1] = taken
+    return out
+
+
+def min_cost_assignment(cost: np.ndarray) -> np.ndarray:
+    """``sparse_assignment`` of a matrix that holds ``inf`` where no edge exists."""
+    row, col = np.nonzero(np.isfinite(cost))
+    return sparse_assignment(row, col, cost[row, col], *cost.shape)
 
 
 def solve_round(pdf: pd.DataFrame) -> pd.DataFrame:
     """Solve one round's edges (rider_id, driver_id, cost_s) exactly."""
-    if pdf.empty:
-        return pd.DataFrame(columns=["market_id", "window_end", "rider_id", "driver_id", "cost_s"])
     edges = pdf.groupby(["rider_id", "driver_id"], as_index=False)["cost_s"].min()
-    riders = np.sort(edges["rider_id"].unique())
-    drivers = np.sort(edges["driver_id"].unique())
-    ri = np.searchsorted(riders, edges["rider_id"].to_numpy())
-    di = np.searchsorted(drivers, edges["driver_id"].to_numpy())
-    cost = np.full((len(riders), len(drivers)), np.inf)
-    cost[ri, di] = edges["cost_s"].to_numpy(dtype=float)
-    if len(riders) <= len(drivers):
-        cols = min_cost_assignment(cost)
-        pairs = [(riders[i], drivers[j]) for i, j in enumerate(cols) if j >= 0]
-        picked = [(i, j) for i, j in enumerate(cols) if j >= 0]
-    else:
-        rows = min_cost_assignment(cost.T)
-        pairs = [(riders[i], drivers[j]) for j, i in enumerate(rows) if i >= 0]
-        picked = [(i, j) for j, i in enumerate(rows) if i >= 0]
-    out = pd.DataFrame({
-        "market_id": pdf["market_id"].iloc[0],
-        "window_end": pdf["window_end"].iloc[0],
-        "rider_id": np.array([r for r, _ in pairs], dtype=np.int64),
-        "driver_id": np.array([d for _, d in pairs], dtype=np.int64),
-        "cost_s": np.array([cost[i, j] for i, j in picked], dtype=float),
-    })
-    return out
-
-
-def assign_small_rounds(edges: DataFrame) -> DataFrame:
-    """Exact assignment of every round in ``edges``, one pandas group per round."""
+    sides = ["rider_id", "driver_id"]
+    if edges["rider_id"].nunique() > edges["driver_id"].nunique():
+        sides.reverse()  # each row costs one search, so the shorter side gives the rows
+    (row, row_ids), (col, col_ids) = (pd.factorize(edges[side], sort=True) for side in sides)
+    match = sparse_assignment(row, col, edges["cost_s"].to_numpy(), len(row_ids), len(col_ids))
+    served = np.flatnonzero(match >= 0)
+    pairs = pd.DataFrame({sides[0]: row_ids[served], sides[1]: col_ids[match[served]]})
+    pairs = pairs.merge(edges, on=sides)
+    pairs.insert(0, "window_end", pdf["window_end"].iloc[0])
+    pairs.insert(0, "market_id", pdf["market_id"].iloc[0])
+    return pairs[["market_id", "window_end", "rider_id", "driver_id", "cost_s"]]
+
+
+def assign_rounds(edges: DataFrame) -> DataFrame:
+    """Minimum-cost matching of every round, whatever its size: min(R, D) pairs, smallest cost sum."""
     return (edges.select(*ROUND, "rider_id", "driver_id", "cost_s")
             .groupBy(*ROUND).applyInPandas(solve_round, ASSIGNMENT_SCHEMA))
 
 
-def assign_rounds(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK,
-                  epsilon: float = 1.0) -> DataFrame:
-    """Minimum-cost matching of every round: min(R, D) pairs, smallest cost sum.
-
-    Rounds up to ``max_edges_per_task`` edges are solved exactly in one task
-    each; larger rounds are solved by the distributed auction within
-    ``min(R, D) * epsilon`` of the optimum.
-    """
-    sizes = edges.groupBy(*ROUND).agg(F.count(F.lit(1)).alias("_n_edges"))
-    large_keys = sizes.where(F.col("_n_edges") > F.lit(max_edges_per_task)).select(*ROUND)
-    if large_keys.limit(1).count() == 0:
-        return assign_small_rounds(edges)
-    from curbside.operators.auction import auction_assign
-    small = assign_small_rounds(edges.join(large_keys, ROUND, "left_anti"))
-    large = auction_assign(edges.join(large_keys, ROUND, "left_semi"), epsilon=epsilon).drop("bound_met")
-    return small.unionByName(large)
-
-
 def assignment_totals(assignment: DataFrame) -> DataFrame:
     """Rides and total/mean cost of every assigned round."""
     return (assignment.groupBy(*ROUND)

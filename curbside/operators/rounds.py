@@ -48,16 +48,22 @@ def status_timeline(status: DataFrame, interval_s: int) -> DataFrame:
                     F.lead("b").over(w).alias("next_b"))
 
 
-def active_windows(status: DataFrame, interval_s: int, first_end, last_end) -> DataFrame:
-    """(driver_id, window_end) for every window end in [first_end, last_end] at
-    which the driver's latest status is active."""
-    tl = status_timeline(status.where(F.col("event_ts") < F.lit(last_end)), interval_s).where("active")
-    start = F.greatest(F.col("b"), F.lit(first_end).cast("timestamp"))
-    stop = F.least(F.coalesce(shift_seconds(F.col("next_b"), -interval_s), F.lit(last_end).cast("timestamp")),
-                   F.lit(last_end).cast("timestamp"))
-    return (tl.where(start <= stop)
-            .select("driver_id", "status_ts",
-                    F.explode(F.sequence(start, stop, F.expr(f"INTERVAL {int(interval_s)} SECONDS"))).alias("window_end")))
+def active_windows(status: DataFrame, interval_s: int, windows: DataFrame) -> DataFrame:
+    """(driver_id, status_ts, window_end) for every ``window_end`` in ``windows``
+    at which the driver's latest status is active.
+
+    A driver's active span meets the windows by day, and only on days that have
+    windows, so a single request dated far ahead adds one window and no more.
+    """
+    windows = windows.select("window_end", F.to_date("window_end").alias("_day")).distinct()
+    days = [r["_day"] for r in windows.select("_day").distinct().collect()]  # calendar days, however many rounds
+    start = F.col("b")
+    stop = F.coalesce(shift_seconds(F.col("next_b"), -interval_s), F.lit("9999-12-31").cast("timestamp"))
+    spans = status_timeline(status, interval_s).where("active").select("driver_id", "status_ts", start.alias("_start"), stop.alias("_stop"))
+    spans = spans.withColumn("_day", F.explode(F.filter(
+        F.array(*map(F.lit, sorted(days))), lambda d: (d >= F.to_date("_start")) & (d <= F.to_date("_stop")))))
+    return (spans.join(windows, "_day").where(F.col("window_end").between(F.col("_start"), F.col("_stop")))
+            .select("driver_id", "status_ts", "window_end"))
 
 
 def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_end) -> DataFrame:
@@ -85,14 +91,13 @@ def round_drivers(rounds: DataFrame, status: DataFrame, pings: DataFrame, index:
     among containing zones) belongs to market ``m``.
     """
     keys = rounds.select(*ROUND).distinct()
-    bounds = keys.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
+    last = keys.agg(F.max("window_end")).first()[0]
     schema = ("market_id bigint, window_end timestamp, driver_id bigint, lat double, lon double, "
               "pos_ts timestamp, zone_id bigint, status_ts timestamp")
-    if bounds["lo"] is None:
+    if last is None:
         return rounds.sparkSession.createDataFrame([], schema)
-    lo, hi = bounds["lo"], bounds["hi"]
-    avail = active_windows(status, interval_s, lo, hi)
-    pos = position_timeline(pings, index, interval_s, hi)
+    avail = active_windows(status, interval_s, keys)
+    pos = position_timeline(pings, index, interval_s, last)
     pos_struct = F.struct("lat", "lon", "pos_ts", "zone_id", "market_id")
     rows = (avail.select("driver_id", "status_ts", F.col("window_end").alias("t"), F.lit(1).alias("_kind"),
                          F.lit(None).cast(pos.select(pos_struct.alias("p")).schema["p"].dataType).alias("p"))

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 
 def sample_points(points: DataFrame, fraction: float = 0.0001, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli, seeded)."""
-    return points.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    """Keep each row independently with probability ``fraction``.
+
+    The choice is a hash of the row, its repeat number and ``seed``, so the same
+    rows give the same sample however they are spread over partitions.
+    """
+    columns = points.columns
+    repeats = (points.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_repeat", F.explode(F.sequence(F.lit(1), "_n"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), "_repeat", *columns), 11) / F.lit(float(1 << 53))
+    return repeats.where(draw < float(fraction)).select(*columns)
 
 
 def number_rows(points: DataFrame, order: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark has no spatial predicate, and a bare range condition plans as a nested
 loop.  Instead each zone's bounding box is cut into grid cells; points and
 zone cells meet in an equi-join on the cell, and only those candidates are
-refined with the exact test of ``functions.geometry.edges_contain``
+refined with the exact test of ``functions.geometry.polygons_contain``
 (filter-and-refine).  The zone side is broadcast only when a counted bound on
 its size (zones and edges) is under the limit; otherwise both sides shuffle
 on the cell, and adaptive execution splits a hot cell (a taxi rank, a parked
@@ -22,13 +22,15 @@ from curbside.functions import geometry as G
 DEFAULT_CELL_DEG = 0.01
 # ~48 bytes per edge once deserialised; 2M edges stay well under 128 MB.
 BROADCAST_MAX_EDGES = 2_000_000
+# Two numbers and an id each.
+BROADCAST_MAX_CELLS = 2_000_000
 
 
 @dataclass
 class ZoneIndex:
     """Zones prepared for point lookup.
 
-    ``shapes``: zone_id, market_id, bounding box and scaled edges.
+    ``shapes``: zone_id, market_id, bounding box and scaled edges per polygon.
     ``cells``: one row per zone and grid cell its bounding box touches.
     """
     shapes: DataFrame
@@ -42,15 +44,18 @@ def build_zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
     """Index zones (columns ``zone_id, market_id, shape``) for ``locate_points``."""
     grid = max(1, int(round(cell_deg * G.SCALE)))
     shapes = (zones.where(F.col("shape").isNotNull())
-              .select("zone_id", "market_id", G.shape_edges(F.col("shape")).alias("_edges"))
+              .select("zone_id", "market_id", G.polygon_edges(F.col("shape")).alias("_polygons"))
+              .withColumn("_edges", F.flatten("_polygons"))
               .withColumn("_minx", F.array_min(F.transform("_edges", lambda e: e["ax"])))
               .withColumn("_maxx", F.array_max(F.transform("_edges", lambda e: e["ax"])))
               .withColumn("_miny", F.array_min(F.transform("_edges", lambda e: e["ay"])))
               .withColumn("_maxy", F.array_max(F.transform("_edges", lambda e: e["ay"])))
+              .withColumn("_n_edges", F.size("_edges")).drop("_edges")
               .checkpoint(eager=True))
-    stats = shapes.agg(F.count(F.lit(1)).alias("n"),
-                       F.coalesce(F.sum(F.size("_edges")), F.lit(0)).alias("e")).first()
-    broadcastable = stats["e"] <= broadcast_max_edges
+    width, height = (F.floor(F.col(f"_max{c}") / grid) - F.floor(F.col(f"_min{c}") / grid) + 1 for c in "xy")
+    stats = shapes.agg(F.coalesce(F.sum("_n_edges"), F.lit(0)).alias("edges"),
+                       F.coalesce(F.sum(width * height), F.lit(0)).alias("cells")).first()
+    broadcastable = stats["edges"] <= broadcast_max_edges and stats["cells"] <= BROADCAST_MAX_CELLS
     cells = (shapes
              .select("zone_id",
                      F.explode(F.sequence(F.floor(F.col("_minx") / grid), F.floor(F.col("_maxx") / grid))).alias("_cx"),
@@ -63,13 +68,14 @@ def build_zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
 def locate_points(points: DataFrame, index: ZoneIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """One row per input point and containing zone, with ``zone_id, market_id``.
 
-    Points with a null coordinate, or inside no zone, give no row.  A point on
+    Points with a null, NaN or impossible coordinate, or inside no zone, give no row.  A point on
     a border shared by several zones gives one row per zone.
     """
     grid = index.grid
     pts = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
            .withColumn("_px", G.scaled(F.col(lon)))
            .withColumn("_py", G.scaled(F.col(lat)))
+           .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
            .withColumn("_cx", F.floor(F.col("_px") / grid))
            .withColumn("_cy", F.floor(F.col("_py") / grid)))
     cells, shapes = index.cells, index.shapes
@@ -79,8 +85,9 @@ def locate_points(points: DataFrame, index: ZoneIndex, lon: str = "lon", lat: st
     inside = (cand.join(shapes, "zone_id")
               .where((F.col("_px") >= F.col("_minx")) & (F.col("_px") <= F.col("_maxx"))
                      & (F.col("_py") >= F.col("_miny")) & (F.col("_py") <= F.col("_maxy")))
-              .where(G.edges_contain(F.col("_edges"), F.col("_px"), F.col("_py"))))
-    return inside.drop("_px", "_py", "_cx", "_cy", "_edges", "_minx", "_maxx", "_miny", "_maxy")
+              .where(G.polygons_contain(F.col("_polygons"), F.col("_px"), F.col("_py"),
+                                        G.remainder(F.col(lon), F.col("_px")), G.remainder(F.col(lat), F.col("_py")))))
+    return inside.drop("_px", "_py", "_cx", "_cy", "_polygons", "_n_edges", "_minx", "_maxx", "_miny", "_maxy")
 
 
 def lowest_zone(located: DataFrame, keys: list[str]) -> DataFrame:

@@ -92,3 +92,15 @@ def test_auction_within_bound_of_exact(spark):
         assert got[key][0] == n and got[key][2]
         assert got[key][1] <= c + n * 1.0 + 1e-9
     assert auc.groupBy("market_id", "driver_id").count().where("count > 1").count() == 0
+
+
+def test_large_round_with_ties_is_exact():
+    from curbside.operators.matching import sparse_assignment
+    # 633 riders and 633 drivers: more than 400,000 edges, nearly all of equal cost, and a cheap way round a ring.
+    n = 633
+    rider, driver = np.divmod(np.arange(n * n), n)
+    cost = np.where(driver == (rider + 1) % n, 10.0, 399_996.0)
+    match = sparse_assignment(rider, driver, cost, n, n)
+    assert match.tolist() == [(i + 1) % n for i in range(n)]
+    few = sparse_assignment(np.array([0, 1, 2, 2]), np.array([0, 0, 0, 1]), np.array([5.0, 1.0, 2.0, 9.0]), 3, 2)
+    assert few.tolist() == [-1, 0, 1]

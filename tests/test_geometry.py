@@ -71,3 +71,21 @@ def test_cell_centre_counts_closing_vertex_once(spark):
     df = spark.createDataFrame([("POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))",)], "g string")
     c = df.select(G.distinct_vertex_centre(G.wkt_to_shape(F.col("g"))).alias("c")).first()["c"]
     assert (c["lon"], c["lat"]) == (1.0, 1.0)
+
+
+def test_outlines_of_any_length(spark):
+    ring = [(i / 1000, 0) for i in range(50_000)] + [(i / 1000, 1) for i in reversed(range(50_000))] + [(0, 0)]
+    text = ", ".join(f"{x} {y}" for x, y in ring)
+    df = spark.createDataFrame([(f"POLYGON (({text}))",), (f"POLYGON (({text[:-1]}x))",)], "g string")
+    assert [r[0] for r in df.select(G.n_vertices(G.wkt_to_shape(F.col("g")))).collect()] == [len(ring), None]
+
+
+def test_points_that_are_odd_or_barely_outside(spark):
+    zones = spark.createDataFrame([
+        (1, 7, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"),
+        (2, 7, "MULTIPOLYGON (((5 0, 7 0, 7 2, 5 2, 5 0)), ((6 1, 8 1, 8 3, 6 3, 6 1)))")], "zone_id bigint, market_id bigint, g string")
+    index = build_zone_index(zones.select("zone_id", "market_id", G.wkt_to_shape(F.col("g")).alias("shape")), cell_deg=1.0)
+    points = {1: (0.5, 1e13), 2: (float("nan"), 0.5), 3: (float("inf"), 0.5), 4: (1 + 3e-8, 0.5), 5: (1 - 3e-8, 0.5),
+              6: (6.5, 1.5), 7: (1.0, 0.5), 8: (5.5, 2.5)}
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in points.items()], "pid bigint, lon double, lat double")
+    assert sorted((r["pid"], r["zone_id"]) for r in locate_points(df, index).collect()) == [(5, 1), (6, 2), (7, 1)]
