@@ -18,6 +18,7 @@ from curbside.operators.matching import assignment_totals
 from curbside.operators.rounds import ROUND, candidate_pairs as pair_rounds, round_sizes
 from curbside.operators.spatial import locate_points
 from curbside.plans.inputs import REQUEST_KEY, DispatchInputs
+from curbside.session import new_work_dir
 
 RIDE_COLUMNS = ["market_id", "window_end", "rider_id", "driver_id", "request_ts", "pickup_lat", "pickup_lon",
                 "driver_lat", "driver_lon", "cost_s"]
@@ -162,9 +163,22 @@ def unassigned_drivers(spark: SparkSession, root: str, interval_s: int = DEFAULT
             .select(*ROUND, "driver_id", "lat", "lon", "zone_id"))
 
 
-def dispatch_history(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
-    """Rides of every round: rider, driver, both points and the pair cost."""
-    return DispatchRun(_inputs(spark, root, interval_s)).rides()
+def dispatch_history(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S,
+                     out_dir: str | None = None) -> DataFrame:
+    """Rides of every round: rider, driver, both points and the pair cost.
+
+    Writes two tables below ``out_dir`` (default: a new folder in the shared
+    checkpoint folder), with the rows of a round together: ``rides``, which is
+    returned, and ``unserved``, the riders left without a ride and why.
+    """
+    run = DispatchRun(_inputs(spark, root, interval_s))
+    out_dir = out_dir or new_work_dir(spark, "dispatch")
+    outnumbered = (run.inp.riders.join(run.inp.drivers.select(*ROUND).distinct(), ROUND, "left_semi")
+                   .join(run.assignment, ROUND + ["rider_id"], "left_anti")
+                   .select("window_end", "market_id", "rider_id", "request_ts", F.lit("outnumbered").alias("reason")))
+    for name, rows in (("unserved", _without_any_driver(run.inp).unionByName(outnumbered)), ("rides", run.rides())):
+        rows.repartition(*ROUND).sortWithinPartitions(*ROUND).write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/rides")
 
 
 def dispatch_round_stats(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
@@ -184,10 +198,13 @@ def dispatch_cost_daily(spark: SparkSession, root: str, interval_s: int = DEFAUL
 
 def unserved_riders(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
     """Riders who cannot be served: point in no zone, or no driver in the round."""
-    inp = _inputs(spark, root, interval_s)
+    return _without_any_driver(_inputs(spark, root, interval_s))
+
+
+def _without_any_driver(inp: DispatchInputs) -> DataFrame:
     in_zone = locate_points(inp.requests.select(*REQUEST_KEY, "lat", "lon"), inp.index).select(*REQUEST_KEY).distinct()
     flagged = (inp.requests.join(in_zone.withColumn("_in", F.lit(True)), REQUEST_KEY, "left")
-               .withColumn("window_end", window_end(F.col("request_ts"), interval_s)))
+               .withColumn("window_end", window_end(F.col("request_ts"), inp.interval_s)))
     outside = (flagged.groupBy("window_end", "rider_id")
                .agg(F.count_if(F.col("_in").isNotNull()).alias("_n_in"), F.max("request_ts").alias("request_ts"))
                .where(F.col("_n_in") == 0)
@@ -230,8 +247,7 @@ def assign_large_rounds(spark: SparkSession, root: str, interval_s: int = DEFAUL
                         epsilon: float = 1.0) -> DataFrame:
     """Every round matched by the distributed auction, within min(R, D) * epsilon of optimal.
 
-    This is the path rounds take when they exceed one task's budget; running
-    it on every round lets its result be checked against the exact solver.
+    For rounds whose edges do not fit one task, where a stated bound will do.
     """
     from curbside.operators.auction import auction_assign
     inp = _inputs(spark, root, interval_s)

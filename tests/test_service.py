@@ -47,3 +47,22 @@ def test_optimum_of_pruned_edges_equals_optimum_of_all_pairs(spark, small):
     kept = dispatch.assignment_cost(spark, small).select("market_id", "window_end", "n_rides", "total_cost_s")
     rounded = lambda df: sorted((r[0], r[1], r[2], round(r[3], 3)) for r in df.collect())
     assert rounded(full) == rounded(kept) != []
+
+
+def test_history_accounts_for_every_rider(spark, small, scratch):
+    """Each round rider has either a ride or a reason for having none, in the written tables."""
+    from curbside.plans.inputs import DispatchInputs
+    rides = dispatch.dispatch_history(spark, small, out_dir=f"{scratch}/history")
+    unserved = spark.read.parquet(f"{scratch}/history/unserved")
+    assert rides.count() == spark.read.parquet(f"{scratch}/history/rides").count() > 0
+    key = ["market_id", "window_end", "rider_id"]
+    told = rides.select(*key).unionByName(unserved.where("market_id is not null").select(*key))
+    riders = DispatchInputs(spark, small).riders.select(*key)
+    assert sorted(told.collect()) == sorted(riders.collect())
+
+
+def test_markets_join_over_shared_drivers(spark):
+    from curbside.plans.sequential import market_components
+    chain = [(d, m) for d in range(70) for m in (d, d + 1)] + [(500, 200), (501, 200), (501, 201)]
+    got = {r[0]: r[1] for r in market_components(spark.createDataFrame(chain, "driver_id bigint, market_id bigint")).collect()}
+    assert got == {m: 0 for m in range(71)} | {200: 200, 201: 200}
