@@ -21,34 +21,36 @@ from curbside.operators.spatial import ZoneIndex, locate_points, lowest_zone
 ROUND = ["market_id", "window_end"]
 
 
-def round_riders(located_requests: DataFrame, interval_s: int) -> DataFrame:
+def round_riders(located_requests: DataFrame, interval_s: int, by: str = "request_ts") -> DataFrame:
     """One request per round and rider: the newest, ties to smallest lat then lon.
 
+    The time column ``by`` decides a request's window.
+
     ``located_requests`` holds valid requests with the lowest containing zone
     (``zone_id, market_id``).  Requests in no zone are not rounds' riders.
     """
     key = F.struct(F.col("request_ts").alias("k1"), (-F.col("lat")).alias("k2"), (-F.col("lon")).alias("k3"))
     best = (located_requests
-            .withColumn("window_end", window_end(F.col("request_ts"), interval_s))
+            .withColumn("window_end", window_end(F.col(by), interval_s))
             .groupBy("market_id", "window_end", "rider_id")
             .agg(F.max_by(F.struct("request_ts", "lat", "lon", "zone_id"), key).alias("_r")))
     return best.select("market_id", "window_end", "rider_id", "_r.request_ts", "_r.lat", "_r.lon", "_r.zone_id")
 
 
-def status_timeline(status: DataFrame, interval_s: int) -> DataFrame:
-    """Per driver and window bucket, the state after that bucket's events.
+def status_timeline(status: DataFrame, interval_s: int, by: str = "event_ts") -> DataFrame:
+    """Per driver and window bucket, the newest state known after that bucket's events.
 
-    Bucket ``b`` holds events with ``b - interval <= event_ts < b``; the state
+    Bucket ``b`` holds events with ``b - interval <= by < b``; the state
     applies to every window end ``w >= b`` until the driver's next bucket.
     """
-    s = (status.withColumn("b", window_end(F.col("event_ts"), interval_s))
-         .groupBy("driver_id", "b").agg(F.max(F.struct("event_ts", "active")).alias("_s")))
     w = Window.partitionBy("driver_id").orderBy("b")
-    return s.select("driver_id", "b", F.col("_s.active").alias("active"), F.col("_s.event_ts").alias("status_ts"),
-                    F.lead("b").over(w).alias("next_b"))
+    s = (status.withColumn("b", window_end(F.col(by), interval_s))
+         .groupBy("driver_id", "b").agg(F.max(F.struct("event_ts", "active")).alias("_s"))
+         .select("driver_id", "b", F.max("_s").over(w).alias("_s"), F.lead("b").over(w).alias("next_b")))
+    return s.select("driver_id", "b", F.col("_s.active").alias("active"), F.col("_s.event_ts").alias("status_ts"), "next_b")
 
 
-def active_windows(status: DataFrame, interval_s: int, windows: DataFrame) -> DataFrame:
+def active_windows(status: DataFrame, interval_s: int, windows: DataFrame, by: str = "event_ts") -> DataFrame:
     """(driver_id, status_ts, window_end) for every ``window_end`` in ``windows``
     at which the driver's latest status is active.
 
@@ -59,36 +61,37 @@ def active_windows(status: DataFrame, interval_s: int, windows: DataFrame) -> Da
     days = [r["_day"] for r in windows.select("_day").distinct().collect()]  # calendar days, however many rounds
     start = F.col("b")
     stop = F.coalesce(shift_seconds(F.col("next_b"), -interval_s), F.lit("9999-12-31").cast("timestamp"))
-    spans = status_timeline(status, interval_s).where("active").select("driver_id", "status_ts", start.alias("_start"), stop.alias("_stop"))
+    spans = status_timeline(status, interval_s, by).where("active").select("driver_id", "status_ts", start.alias("_start"), stop.alias("_stop"))
     spans = spans.withColumn("_day", F.explode(F.filter(
         F.array(*map(F.lit, sorted(days))), lambda d: (d >= F.to_date("_start")) & (d <= F.to_date("_stop")))))
     return (spans.join(windows, "_day").where(F.col("window_end").between(F.col("_start"), F.col("_stop")))
             .select("driver_id", "status_ts", "window_end"))
 
 
-def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_end) -> DataFrame:
-    """Per driver and window bucket, the newest usable ping of the bucket with
-    its lowest containing zone (null zone when the point is in no zone)."""
+def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_end, by: str = "ts") -> DataFrame:
+    """Per driver and window bucket, the newest usable ping known after the bucket,
+    with its lowest containing zone (null zone when the point is in no zone)."""
     key = F.struct(F.col("ts").alias("k1"), F.col("received_at").alias("k2"),
-                   (-F.col("lat")).alias("k3"), (-F.col("lon")).alias("k4"))
-    pb = (usable_pings(pings).where(F.col("ts") < F.lit(last_end))
-          .withColumn("b", window_end(F.col("ts"), interval_s))
-          .groupBy("driver_id", "b").agg(F.max_by(F.struct("ts", "lat", "lon"), key).alias("_p"))
-          .select("driver_id", "b", F.col("_p.ts").alias("pos_ts"), F.col("_p.lat").alias("lat"),
-                  F.col("_p.lon").alias("lon"))
-          .checkpoint(eager=True))
+                   (-F.col("lat")).alias("k3"), (-F.col("lon")).alias("k4"), "lat", "lon", "ts")
+    pb = (usable_pings(pings).where(F.col(by) < F.lit(last_end))
+          .withColumn("b", window_end(F.col(by), interval_s))
+          .groupBy("driver_id", "b").agg(F.max(key).alias("_p")))
+    if by != "ts":  # a ping that comes late replaces no newer one
+        pb = pb.withColumn("_p", F.max("_p").over(Window.partitionBy("driver_id").orderBy("b")))
+    pb = pb.select("driver_id", "b", F.col("_p.ts").alias("pos_ts"), "_p.lat", "_p.lon").checkpoint(eager=True)
     zones = lowest_zone(locate_points(pb, index), ["driver_id", "b"])
     return pb.join(zones, ["driver_id", "b"], "left")
 
 
 def round_drivers(rounds: DataFrame, status: DataFrame, pings: DataFrame, index: ZoneIndex,
-                  interval_s: int) -> DataFrame:
+                  interval_s: int, by_arrival: bool = False) -> DataFrame:
     """Available drivers of every round with their latest position and zone
     (``status_ts`` is the time of the status event that made them available).
 
     A driver belongs to round (m, w) when its latest status before ``w`` is
     active and the zone of its latest usable ping before ``w`` (lowest id
-    among containing zones) belongs to market ``m``.
+    among containing zones) belongs to market ``m``.  "Before" refers to the
+    time of the event, or with ``by_arrival`` to the time it was received.
     """
     keys = rounds.select(*ROUND).distinct()
     last = keys.agg(F.max("window_end")).first()[0]
@@ -96,8 +99,8 @@ def round_drivers(rounds: DataFrame, status: DataFrame, pings: DataFrame, index:
               "pos_ts timestamp, zone_id bigint, status_ts timestamp")
     if last is None:
         return rounds.sparkSession.createDataFrame([], schema)
-    avail = active_windows(status, interval_s, keys)
-    pos = position_timeline(pings, index, interval_s, last)
+    avail = active_windows(status, interval_s, keys, "kafka_ts" if by_arrival else "event_ts")
+    pos = position_timeline(pings, index, interval_s, last, "received_at" if by_arrival else "ts")
     pos_struct = F.struct("lat", "lon", "pos_ts", "zone_id", "market_id")
     rows = (avail.select("driver_id", "status_ts", F.col("window_end").alias("t"), F.lit(1).alias("_kind"),
                          F.lit(None).cast(pos.select(pos_struct.alias("p")).schema["p"].dataType).alias("p"))

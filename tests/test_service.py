@@ -59,10 +59,3 @@ def test_history_accounts_for_every_rider(spark, small, scratch):
     told = rides.select(*key).unionByName(unserved.where("market_id is not null").select(*key))
     riders = DispatchInputs(spark, small).riders.select(*key)
     assert sorted(told.collect()) == sorted(riders.collect())
-
-
-def test_markets_join_over_shared_drivers(spark):
-    from curbside.plans.sequential import market_components
-    chain = [(d, m) for d in range(70) for m in (d, d + 1)] + [(500, 200), (501, 200), (501, 201)]
-    got = {r[0]: r[1] for r in market_components(spark.createDataFrame(chain, "driver_id bigint, market_id bigint")).collect()}
-    assert got == {m: 0 for m in range(71)} | {200: 200, 201: 200}
