@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import bpe, line_dedup, mixing, simhash, toxicity
-from curbside.llm.common import table
+from curbside.llm.common import is_held_out, table
 from curbside.llm.queries import word_tokenizer_path
 from curbside.session import new_work_dir
 
@@ -25,8 +25,8 @@ def kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity lexicon, learned from ``labels``, does not reject."""
-    lexicon = toxicity.fit_lexicon(docs, table(spark, sf_dir, "labels"))
+    """Documents that the toxicity lexicon does not reject; it learns from ``labels`` outside the held-out quarter."""
+    lexicon = toxicity.fit_lexicon(docs, table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id"))))
     return toxicity.without_toxic(docs, lexicon).select(*COLUMNS)
 
 
