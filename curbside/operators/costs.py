@@ -59,17 +59,22 @@ def best_travel_times(travel_times: DataFrame, needed: DataFrame | None = None)
     return best.select("src_zone", "dst_zone", "hod", F.col("_t.avg_s").alias("avg_s"), F.col("_t.std_s").alias("std_s"))
 
 
+def known_history(rows: DataFrame, travel_times: DataFrame, rules: CostRules = CostRules()) -> DataFrame:
+    """Attach avg_s/std_s to rows carrying src_zone, dst_zone and hod, with the
+    same-zone override applied; unknown figures are null."""
+    best = best_travel_times(travel_times, rows.select("src_zone", "dst_zone", "hod"))
+    same = F.col("src_zone") == F.col("dst_zone")
+    return (rows.join(best, ["src_zone", "dst_zone", "hod"], "left")
+            .withColumn("avg_s", F.when(same, F.lit(rules.same_zone_avg)).otherwise(F.col("avg_s")))
+            .withColumn("std_s", F.when(same, F.lit(rules.same_zone_std)).otherwise(F.col("std_s"))))
+
+
 def with_history(keyed: DataFrame, travel_times: DataFrame, rules: CostRules) -> DataFrame:
     """Attach avg_s/std_s to rows carrying window_end, src_zone and dst_zone,
     with the same-zone override and the unknown fill applied."""
     rows = keyed.withColumn("hod", utc_hour(F.col("window_end")))
-    best = best_travel_times(travel_times, rows.select("src_zone", "dst_zone", "hod"))
-    j = rows.join(best, ["src_zone", "dst_zone", "hod"], "left")
-    same = F.col("src_zone") == F.col("dst_zone")
-    return (j.withColumn("avg_s", F.coalesce(F.when(same, F.lit(rules.same_zone_avg)).otherwise(F.col("avg_s")),
-                                             F.lit(rules.unknown)))
-             .withColumn("std_s", F.coalesce(F.when(same, F.lit(rules.same_zone_std)).otherwise(F.col("std_s")),
-                                             F.lit(rules.unknown))))
+    return known_history(rows, travel_times, rules).withColumns(
+        {c: F.coalesce(c, F.lit(rules.unknown)) for c in ("avg_s", "std_s")})
 
 
 def attach_travel_times(pairs: DataFrame, travel_times: DataFrame, rules: CostRules = CostRules()) -> DataFrame:

@@ -171,14 +171,19 @@ def dispatch_history(spark: SparkSession, root: str, interval_s: int = DEFAULT_I
     checkpoint folder), with the rows of a round together: ``rides``, which is
     returned, and ``unserved``, the riders left without a ride and why.
     """
-    run = DispatchRun(_inputs(spark, root, interval_s))
-    out_dir = out_dir or new_work_dir(spark, "dispatch")
-    outnumbered = (run.inp.riders.join(run.inp.drivers.select(*ROUND).distinct(), ROUND, "left_semi")
+    return write_dispatch(_inputs(spark, root, interval_s), out_dir)
+
+
+def write_dispatch(inp: DispatchInputs, out_dir: str | None = None) -> DataFrame:
+    """Dispatch every round of ``inp`` and write its rides and unserved riders (see ``dispatch_history``)."""
+    run = DispatchRun(inp)
+    out_dir = out_dir or new_work_dir(inp.spark, "dispatch")
+    outnumbered = (inp.riders.join(inp.drivers.select(*ROUND).distinct(), ROUND, "left_semi")
                    .join(run.assignment, ROUND + ["rider_id"], "left_anti")
                    .select("window_end", "market_id", "rider_id", "request_ts", F.lit("outnumbered").alias("reason")))
-    for name, rows in (("unserved", _without_any_driver(run.inp).unionByName(outnumbered)), ("rides", run.rides())):
+    for name, rows in (("unserved", _without_any_driver(inp).unionByName(outnumbered)), ("rides", run.rides())):
         rows.repartition(*ROUND).sortWithinPartitions(*ROUND).write.parquet(f"{out_dir}/{name}")
-    return spark.read.parquet(f"{out_dir}/rides")
+    return inp.spark.read.parquet(f"{out_dir}/rides")
 
 
 def dispatch_round_stats(spark: SparkSession, root: str, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from curbside.operators import rounds as RO
 from curbside.operators.spatial import DEFAULT_CELL_DEG, build_zone_index, flag_lowest, locate_points, lowest_zone
 from curbside.session import use_utc
 from curbside.sources import messages as M
+from curbside.sources.base_tables import TRAVEL_TIMES_BASE, ZONES_BASE
 from curbside.sources.tables import read_table
 
 REQUEST_KEY = ["kafka_partition", "kafka_offset"]
@@ -35,6 +37,14 @@ class DispatchInputs:
         self.interval_s = int(interval_s)
         self.cell_deg = cell_deg
 
+    def at_interval(self, interval_s: int) -> DispatchInputs:
+        """The same inputs with rounds of another length; frames that do not depend on it are shared."""
+        other = copy.copy(self)
+        other.interval_s = int(interval_s)
+        for name in ("riders", "rounds", "drivers"):
+            other.__dict__.pop(name, None)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -93,3 +103,23 @@ class DispatchInputs:
     def drivers(self) -> DataFrame:
         """Round drivers: available drivers located in the round's market."""
         return RO.round_drivers(self.rounds, self.status, self.pings, self.index, self.interval_s).checkpoint(eager=True)
+
+
+class StoredInputs(DispatchInputs):
+    """Inputs that take zones and travel times from stored base tables; ``root``
+    holds the messages and positions only."""
+
+    def __init__(self, spark: SparkSession, root: str, base_root: str, interval_s: int = DEFAULT_INTERVAL_S):
+        super().__init__(spark, root, interval_s)
+        self.base_root = base_root
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.base_root}/{ZONES_BASE}")
+
+    @cached_property
+    def travel_times(self) -> DataFrame:
+        stored = self.spark.read.parquet(f"{self.base_root}/{TRAVEL_TIMES_BASE}")
+        return stored.select(F.col("src_zone").alias("sourceid"), F.col("dst_zone").alias("destid"), "hod",
+                             F.col("mean_s").alias("mean_travel_time"),
+                             F.col("std_s").alias("standard_deviation_travel_time"))

@@ -478,3 +478,56 @@ SELECT movement_id AS zone_id,
        CAST(len(regexp_extract_all(geometry, '-?\\d+\\.?\\d*\\s+-?\\d+\\.?\\d*')) AS INTEGER) AS n_vertices
 FROM zones
 """
+
+# Trips with a start time, a duration and both ends in a zone; the travel-time row that counts for each key.
+_TRIPS = rf"""
+{_ZONES},
+trip_rows AS (
+  SELECT origin_block_latitude AS o_lat, origin_block_longitude AS o_lon, destination_block_latitude AS d_lat,
+         destination_block_longitude AS d_lon, 60.0::DOUBLE * duration AS duration_s,
+         CASE WHEN regexp_full_match(origindatetime_tr, '\d{{2}}/\d{{2}}/\d{{4}} \d{{2}}:\d{{2}}')
+              THEN try_strptime(origindatetime_tr, '%m/%d/%Y %H:%M') END AS ts
+  FROM taxi_trips
+),
+pts AS (SELECT o_lat AS lat, o_lon AS lon FROM trip_rows WHERE lat IS NOT NULL AND lon IS NOT NULL
+        UNION SELECT d_lat, d_lon FROM trip_rows WHERE d_lat IS NOT NULL AND d_lon IS NOT NULL),
+{_containment("pts", "lat, lon")},
+pz AS (SELECT lat, lon, min(zone_id) AS zone_id, arg_min(market_id, zone_id) AS market_id FROM pts_in GROUP BY ALL),
+driven AS (
+  SELECT o.zone_id AS src_zone, d.zone_id AS dst_zone, CAST(hour(t.ts) AS INTEGER) AS hod, duration_s,
+         o.market_id AS src_market, d.market_id AS dst_market
+  FROM trip_rows t JOIN pz o ON o.lat = o_lat AND o.lon = o_lon JOIN pz d ON d.lat = d_lat AND d.lon = d_lon
+  WHERE t.ts IS NOT NULL AND duration_s IS NOT NULL
+),
+published AS (
+  SELECT sourceid AS src_zone, destid AS dst_zone, hod, CAST(mean_travel_time AS DOUBLE) AS avg_s,
+         CAST(standard_deviation_travel_time AS DOUBLE) AS std_s
+  FROM travel_times
+  QUALIFY row_number() OVER (PARTITION BY sourceid, destid, hod ORDER BY avg_s NULLS LAST, std_s NULLS LAST) = 1
+)"""
+
+COMPLETE_TRAVEL_TIMES_SQL = f"""
+WITH {_TRIPS},
+means AS (
+  SELECT src_zone, dst_zone, hod, avg(duration_s) AS m, stddev_samp(duration_s) AS s
+  FROM driven GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT src_zone, dst_zone, hod,
+       CASE WHEN m IS NULL OR (avg_s IS NOT NULL AND std_s IS NOT NULL) THEN avg_s ELSE m END AS mean_s,
+       CASE WHEN m IS NULL OR (avg_s IS NOT NULL AND std_s IS NOT NULL) THEN std_s ELSE s END AS std_s,
+       CASE WHEN m IS NULL OR (avg_s IS NOT NULL AND std_s IS NOT NULL) THEN 'published' ELSE 'trips' END AS source
+FROM published FULL JOIN means USING (src_zone, dst_zone, hod)
+"""
+
+FALLBACK_COST_BACKTEST_SQL = f"""
+WITH {_TRIPS},
+judged AS (
+  SELECT src_market AS market_id, d.hod, duration_s, CASE WHEN src_zone = dst_zone THEN 0 ELSE avg_s END AS a,
+         CASE WHEN src_zone = dst_zone THEN 300 ELSE std_s END AS s
+  FROM driven d LEFT JOIN published p USING (src_zone, dst_zone, hod) WHERE src_market = dst_market
+)
+SELECT market_id, hod, count(*) AS n_trips, count(*) FILTER (WHERE a IS NULL OR s IS NULL) AS n_unknown,
+       count(*) FILTER (WHERE duration_s <= a + 3 * s) AS n_within,
+       avg(duration_s - a) FILTER (WHERE a IS NOT NULL AND s IS NOT NULL) AS mean_error_s
+FROM judged GROUP BY ALL
+"""

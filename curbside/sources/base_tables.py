@@ -73,8 +73,13 @@ def build_cell_points_base(spark: SparkSession, raw: DataFrame, out_root: str) -
 
 
 def build_zones_base(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
+    return write_zones_base(spark, zone_rows(raw), out_root)
+
+
+def write_zones_base(spark: SparkSession, zones: DataFrame, out_root: str) -> DataFrame:
+    """Store zones whose shape is already parsed (see ``zone_rows`` for the columns)."""
     path = os.path.join(out_root, ZONES_BASE)
-    _write(zone_rows(raw), path)
+    _write(zones, path)
     return spark.read.parquet(path)
 
 

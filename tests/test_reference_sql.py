@@ -11,6 +11,7 @@ from curbside.plans import events as EV
 from curbside.plans import fleet as FP
 from curbside.plans import reference_sql as R
 from curbside.plans import reports as RP
+from curbside.plans import trips as TR
 
 CASES = [
     (EV.decode_request_messages, R.DECODE_REQUEST_MESSAGES_SQL), (EV.decode_status_messages, R.DECODE_STATUS_MESSAGES_SQL),
@@ -28,6 +29,7 @@ CASES = [
     (FP.ping_zones, R.PING_ZONES_SQL), (FP.position_quality_audit, R.POSITION_QUALITY_AUDIT_SQL),
     (RP.zone_demand_by_hour, R.ZONE_DEMAND_BY_HOUR_SQL), (RP.pickups_by_zone_hour, R.PICKUPS_BY_ZONE_HOUR_SQL),
     (D.travel_times_at_hour, R.TRAVEL_TIMES_AT_HOUR_SQL), (RP.travel_time_coverage, R.TRAVEL_TIME_COVERAGE_SQL),
+    (TR.complete_travel_times, R.COMPLETE_TRAVEL_TIMES_SQL), (TR.fallback_cost_backtest, R.FALLBACK_COST_BACKTEST_SQL),
     (BT.build_travel_times_base, R.BUILD_TRAVEL_TIMES_BASE_SQL), (BT.build_pickups_base, R.BUILD_PICKUPS_BASE_SQL),
 ]
 
