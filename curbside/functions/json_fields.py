@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def payload_object(text: Column) -> Column:
-    """The single JSON object in ``text`` as a VARIANT, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = items.getItem(0)
-    ok = (F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT")
-    return F.when(ok, first)
+def payload_items(text: Column) -> Column:
+    """The JSON values in ``text``, parsed as the items of one array; null if that fails."""
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+
+
+def single_object(items: Column) -> Column:
+    """The only item as a VARIANT if it is an object, else null."""
+    first = F.get(items, F.lit(0))
+    return F.when((F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field_type(obj: Column, name: str) -> Column:

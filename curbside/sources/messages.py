@@ -8,7 +8,7 @@ the quarantine view explains why.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions import json_fields as J
@@ -17,10 +17,17 @@ from curbside.functions.timecols import iso_utc_timestamp
 ENVELOPE = ("kafka_partition", "kafka_offset", "kafka_ts")
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generated column: the optimizer would copy a plain one,
+    and the parsing behind it, into every expression that reads it."""
+    return F.explode(F.array(value))
+
+
 def payload_text(df: DataFrame) -> DataFrame:
     """Add ``raw_value`` (UTF-8 text of ``value``) and ``obj`` (parsed object)."""
     return (df.withColumn("raw_value", F.col("value").cast("string"))
-              .withColumn("obj", J.payload_object(F.col("raw_value"))))
+              .withColumn("_items", _once(J.payload_items(F.col("raw_value"))))
+              .withColumn("obj", _once(J.single_object(F.col("_items")))).drop("_items"))
 
 
 def _request_fields(df: DataFrame) -> DataFrame:
