@@ -2,8 +2,10 @@
 
 Documents fall into cells by source, language and topic.  Raking scales the
 token weight of the cells to the target shares of each of the three in turn,
-over and over, until all three hold at once.  Documents are then sampled with
-the probability that their cell's weight calls for.
+over and over, until all three hold at once.  The targets add up to a stated
+share of all tokens, and a cell that would have to give more than it has is kept
+whole.  Documents are then sampled with the probability that their cell's weight
+calls for.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from curbside.llm.common import saved
 MARGINS = ("source", "lang", "topic")
 TOLERANCE = 1e-4
 BROADCAST_CELLS = 200_000
+KEPT_SHARE = 0.6
 
 # What a document is about, by the first pattern it contains.
 TOPICS = {
@@ -41,56 +44,97 @@ def token_count(text: Column) -> Column:
     return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("bigint")
 
 
-def flattened_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
-    """``margin, target``: shares of all tokens, flattened by ``power``."""
-    sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("size"))
-    total = sums.agg(F.sum("size")).first()[0]
-    return sums.select(margin, (F.col("size") / F.lit(total)).alias("target"))
+def filled(cells: DataFrame, goal: Column, within: str | None = None) -> DataFrame:
+    """Scale ``rate`` so that the weights add up to ``goal`` in each group of equal ``within``.
+
+    The weight of a row is ``tokens * least(rate, 1)``: rows whose rate passes 1
+    are whole and the others make up the rest.  With the k largest rates taken
+    as whole, the scale would be (goal - their tokens) / (tokens * rate of the
+    others); the right k is the one that gives the largest scale.
+    """
+    group = Window.partitionBy(F.col(within) if within else F.lit(0))
+    upward = group.orderBy("rate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.sum("tokens").over(group) - F.sum("tokens").over(upward)
+    scale = (goal - whole) / F.sum(F.col("tokens") * F.col("rate")).over(upward)
+    return (cells.withColumn("scale", scale).withColumn("rate", F.col("rate") * F.max("scale").over(group)).drop("scale"))
+
+
+def weight() -> Column:
+    return F.col("tokens") * F.least("rate", F.lit(1.0))
+
+
+def flattened_targets(cells: DataFrame, margin: str, power: float, budget: float) -> DataFrame:
+    """``margin, target``: tokens of each value in a mix of ``budget`` tokens.
+
+    They go with the value's tokens to the ``power``, but never above what it has.
+    """
+    sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
+    sized = sums.withColumn("rate", F.pow(F.col("tokens").cast("double"), F.lit(power - 1)))
+    return filled(sized, F.lit(budget)).select(margin, weight().alias("target"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = TOLERANCE, max_sweeps: int = 100) -> DataFrame:
-    """Add ``weight`` to ``cells`` (margin columns and ``tokens``): shares that sum to each target.
+    """Add ``weight`` to ``cells`` (margin columns and ``tokens``): tokens to take that sum to each target.
 
-    A target whose value has no tokens cannot be met; the others are then met in
-    proportion.  Stops when every share is within ``tolerance`` of its target,
-    relatively, or after ``max_sweeps``, since targets may contradict each other.
+    No cell gives more tokens than it has; the others make up for it.  Targets
+    may contradict each other; the last one is then met, the others nearly.
+    Stops when a sweep moves no weight by more than ``tolerance`` of the targets
+    it counts for, or after ``max_sweeps``.
     """
-    cells = saved(cells.withColumn("weight", F.col("tokens").cast("double")))
+    names = cells.columns
+    for margin, shares in targets.items():
+        goal = shares.select(F.col(margin).alias("value"), F.col("target").alias(f"{margin}_target"))
+        cells = cells.join(goal, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
+    cells = saved(cells.withColumn("rate", F.lit(1.0)))
+    smallest = F.least(*[F.col(f"{m}_target") for m in targets])
     for _ in range(max_sweeps):
-        for i, (margin, shares) in enumerate(targets.items()):
-            sums = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("weight_sum"))
-            goal = shares.select(F.col(margin).alias("goal"), "target")
-            steps = sums.join(goal, F.col("value").eqNullSafe(F.col("goal"))).select(
-                "value", (F.col("target") / F.col("weight_sum")).alias("step"))
-            if i == 0:  # the margin that the others have moved since
-                steps = saved(steps)
-                if (steps.agg(F.max(F.abs(F.col("step") - 1))).first()[0] or 0) <= tolerance:
-                    return cells
-            cells = saved(cells.join(steps, F.col(margin).eqNullSafe(F.col("value")))
-                          .withColumn("weight", F.col("weight") * F.col("step")).drop("value", "step"))
-    return cells
-
-
-def mix_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, seed: int = 0) -> DataFrame:
+        cells = cells.withColumn("before", weight())
+        for margin in targets:
+            cells = filled(cells, F.col(f"{margin}_target"), margin)
+        cells = saved(cells)
+        moved = cells.agg(F.max(F.abs(weight() - F.col("before")) / smallest)).first()[0]
+        cells = cells.drop("before")
+        if (moved or 0) <= tolerance:
+            break
+    return cells.select(*names, weight().alias("weight"))
+
+
+def described(docs: DataFrame, *others: str) -> DataFrame:
+    """``others, source, lang, topic, n_tokens`` of every document."""
+    return docs.select(*others, "source", "lang", topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
+                       token_count(F.col("text")).alias("n_tokens"))
+
+
+def with_probability(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
+    return rows.join(rates, same[0] & same[1] & same[2]).drop(*[f"cell_{m}" for m in MARGINS])
+
+
+def cell_rates(rows: DataFrame, powers: Mapping[str, float], kept_share: float) -> DataFrame:
+    """``cell_source, cell_lang, cell_topic, probability`` for a mix of ``kept_share`` of all tokens."""
+    cells = saved(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")))
+    size = cells.agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("tokens")).first()
+    few = size["n"] <= BROADCAST_CELLS
+    if few:
+        cells = cells.coalesce(1)
+    budget = kept_share * (size["tokens"] or 0)
+    raked = rake(cells, {m: flattened_targets(cells, m, powers[m], budget) for m in MARGINS})
+    rates = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], (F.col("weight") / F.col("tokens")).alias("probability"))
+    return F.broadcast(rates) if few else rates
+
+
+def mix_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, seed: int = 0, kept_share: float = KEPT_SHARE) -> DataFrame:
     """``doc_id, source, lang, topic, n_tokens, probability, is_selected`` of every document.
 
-    Takes ``doc_id, text, source, lang``; other columns are ignored.  Target
-    shares are those of the tokens at hand, flattened by ``powers``.  The
-    largest probability is 1, so the mix is as large as it can be without
-    repeating a document.  A null source or language is a value of its own, and
-    null and empty texts weigh one token.  Selection depends on the id and
-    ``seed`` alone; rows that repeat an id are selected alike if in one cell.
+    Takes ``doc_id, text, source, lang``; other columns are ignored.  The mix is
+    expected to hold ``kept_share`` of all tokens.  Its target shares are those of
+    the tokens at hand, flattened by ``powers``; what is too rare to reach its
+    share without repeating a document is kept whole.  A null source or language
+    is a value of its own, and null and empty texts weigh one token.  Selection
+    depends on the id and ``seed`` alone; rows that repeat an id are selected
+    alike if in one cell.
     """
-    rows = saved(docs.select("doc_id", "source", "lang", topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
-                             token_count(F.col("text")).alias("n_tokens")))
-    cells = saved(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")))
-    raked = rake(cells, {m: flattened_targets(cells, m, powers[m]) for m in MARGINS})
-    rates = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], (F.col("weight") / F.col("tokens")).alias("rate"))
-    stats = rates.agg(F.count(F.lit(1)).alias("n"), F.max("rate").alias("top")).first()
-    if stats["n"] <= BROADCAST_CELLS:
-        rates = F.broadcast(rates)
-    same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
+    rows = saved(described(docs, "doc_id"))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))).cast("double")
-    return (rows.join(rates, same[0] & same[1] & same[2])
-            .withColumn("probability", F.col("rate") / F.lit(stats["top"] or 1.0))
-            .select("doc_id", *MARGINS, "n_tokens", "probability", (chance < F.col("probability")).alias("is_selected")))
+    return with_probability(rows, cell_rates(rows, powers, kept_share)).select(
+        "doc_id", *MARGINS, "n_tokens", "probability", (chance < F.col("probability")).alias("is_selected"))
