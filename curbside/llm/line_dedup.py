@@ -45,27 +45,23 @@ def line_windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the lines in windows that occur again elsewhere: ``first``
-    those of first occurrences, ``later`` those of all others."""
+    """``doc_id, covered``: the lines in windows that occurred before, in this or an earlier document."""
     windows = line_windows(docs)
     seen = (windows.groupBy("h1", "h2")
             .agg(F.min(F.struct("doc_id", "pos")).alias("kept"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").drop("n"))
-    hits = windows.join(seen, ["h1", "h2"]).select(
-        "doc_id", F.sequence("pos", F.col("pos") + F.col("lines") - 1).alias("covered"),
-        (F.struct("doc_id", "pos") == F.col("kept")).alias("is_first"))
-    return hits.groupBy("doc_id").agg(
-        F.flatten(F.collect_set(F.when(F.col("is_first"), F.col("covered")))).alias("first"),
-        F.flatten(F.collect_set(F.when(~F.col("is_first"), F.col("covered")))).alias("later"))
+    later = windows.join(seen, ["h1", "h2"]).where(F.struct("doc_id", "pos") != F.col("kept"))
+    return (later.select("doc_id", F.sequence("pos", F.col("pos") + F.col("lines") - 1).alias("covered"))
+            .groupBy("doc_id").agg(F.flatten(F.collect_set("covered")).alias("covered")))
 
 
-def _without_covered(text: str | None, first: list[int] | None, later: list[int] | None) -> tuple[str | None, int, int]:
-    """A text without the lines of later occurrences, its line count and how many went.
+def _without_covered(text: str | None, covered: list[int] | None) -> tuple[str | None, int, int]:
+    """A text without its covered lines, its line count and how many went.
 
-    A line of a first occurrence stays even where a later one overlaps it.
+    Each of them has a copy further ahead in the corpus, so the foremost copy always stays.
     """
     lines = [] if text is None else text.split("\n")
-    gone = set(later or ()) - set(first or ())
+    gone = set(covered or ())
     return "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(lines), len(gone)
 
 
@@ -81,16 +77,16 @@ def remove_repeated_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataF
     """
     texts = docs.select("doc_id", "text", *carried)
     hits = repeated_lines(texts.where(F.col("doc_id").isNotNull()))
-    rows = texts.join(hits, "doc_id", "left").select("doc_id", *carried, "text", "first", "later")
+    rows = texts.join(hits, "doc_id", "left").select("doc_id", *carried, "text", "covered")
 
     def rebuild(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, STEP_ROWS):
                 part = batch.slice(start, STEP_ROWS)
-                text, total, gone = zip(*map(_without_covered, *(part.column(c).to_pylist() for c in ("text", "first", "later"))))
+                text, total, gone = zip(*map(_without_covered, *(part.column(c).to_pylist() for c in ("text", "covered"))))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-3], pa.array(text, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
-                    [*part.schema.names[:-2], "n_lines", "n_removed"])
+                    [*part.columns[:-2], pa.array(text, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
+                    [*part.schema.names[:-1], "n_lines", "n_removed"])
 
-    schema = rows.drop("first", "later").schema.add("n_lines", LongType()).add("n_removed", LongType())
+    schema = rows.drop("covered").schema.add("n_lines", LongType()).add("n_removed", LongType())
     return rows.mapInArrow(rebuild, schema)

@@ -28,15 +28,19 @@ def test_line_removal_equals_brute_force(spark):
                 window = tuple(lines[p:p + n])
                 if any(window) and (n == 3 or len(window[0].split(" ")) >= 50):
                     marks.append((i, p, n, first.setdefault(window, (i, p))))
-    repeated = {(f, n) for i, p, n, f in marks if f != (i, p)}
     got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts), ["source"]))
     for i, t in enumerate(texts):
-        keep = {p + k for j, p, n, f in marks if j == i and f == (i, p) and (f, n) in repeated for k in range(n)}
-        gone = {p + k for j, p, n, f in marks if j == i and f != (i, p) for k in range(n)} - keep
+        gone = {p + k for j, p, n, f in marks if j == i and f != (i, p) for k in range(n)}
         expected = t if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone)
         assert (got[i]["text"], got[i]["n_removed"]) == (expected, len(gone))
 
 
+def test_seen_passage_goes_from_a_text_that_has_copies(spark):
+    texts = ["a\nb\nc", "x\na\nb\nc\ny", "x\na\nb\nc\ny"]
+    got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(3)] == ["a\nb\nc", "x\ny", ""]
+
+
 def test_line_removal_of_repeated_and_missing_ids(spark):
     rows = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc")], "doc_id bigint, text string")
     assert line_dedup.remove_repeated_lines(rows).count() == 4
