@@ -1,7 +1,7 @@
 """Removal of passages that repeat across a corpus, found line by line.
 
 Every run of three consecutive lines is a window, and so is every single line
-of fifty words or more, which may stand alone between other lines.  Windows are
+or pair of lines with fifty words or more, which may stand alone between others.  Windows are
 compared over the whole corpus by a 128-bit hash; the first occurrence (smallest
 document id, then position) stays and the lines that later occurrences cover
 go.  Windows overlap, so a repeated passage of any length from three lines up is
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 WINDOW_LINES = 3
-LONG_LINE_WORDS = 50
+LONG_WORDS = 50
 STEP_ROWS = 512
 
 
@@ -30,7 +30,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda x: F.trim(x)).alias("lines"))
     hashed = lines.select("doc_id", F.transform("lines", lambda x: F.struct(
         F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_LINES), x).alias("b"), (x == "").alias("blank"),
-        (F.length(x) - F.length(F.replace(x, F.lit(" "))) >= LONG_LINE_WORDS - 1).alias("long"))).alias("line"))
+        (F.length(x) - F.length(F.replace(x, F.lit(" "))) + (x != "").cast("int")).alias("words"))).alias("line"))
     places = F.sequence(F.lit(0), F.size("line") - 1)
 
     def window(i, n):
@@ -40,8 +40,10 @@ def line_windows(docs: DataFrame) -> DataFrame:
 
     runs = F.transform(F.filter(places, lambda i: (i <= F.size("line") - WINDOW_LINES) & ~(
         F.get("line", i)["blank"] & F.get("line", i + 1)["blank"] & F.get("line", i + 2)["blank"])), lambda i: window(i, WINDOW_LINES))
-    single = F.transform(F.filter(places, lambda i: F.get("line", i)["long"]), lambda i: window(i, 1))
-    return hashed.select("doc_id", F.explode(F.concat(runs, single)).alias("w")).select("doc_id", "w.*")
+    single = F.transform(F.filter(places, lambda i: F.get("line", i)["words"] >= LONG_WORDS), lambda i: window(i, 1))
+    pairs = F.transform(F.filter(places, lambda i: F.get("line", i)["words"] + F.get("line", i + 1)["words"] >= LONG_WORDS),
+                        lambda i: window(i, 2))
+    return hashed.select("doc_id", F.explode(F.concat(runs, pairs, single)).alias("w")).select("doc_id", "w.*")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ def test_line_removal_equals_brute_force(spark):
     first, marks = {}, []
     for i, t in enumerate(texts):
         lines = [x.strip(" ") for x in (t or "").split("\n")]
-        for n in (3, 1):
+        for n in (3, 2, 1):
             for p in range(len(lines) - n + 1):
                 window = tuple(lines[p:p + n])
-                if any(window) and (n == 3 or len(window[0].split(" ")) >= 50):
+                if any(window) and (n == 3 or sum(len(x.split(" ")) for x in window if x) >= 50):
                     marks.append((i, p, n, first.setdefault(window, (i, p))))
     got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts), ["source"]))
     for i, t in enumerate(texts):
@@ -41,6 +41,13 @@ def test_seen_passage_goes_from_a_text_that_has_copies(spark):
     assert [got[i]["text"] for i in range(3)] == ["a\nb\nc", "x\ny", ""]
 
 
+def test_two_lines_are_a_passage_if_long_together(spark):
+    pair = " ".join(["left"] * 30) + "\n" + " ".join(["right"] * 20)
+    short = " ".join(["up"] * 30) + "\n" + " ".join(["down"] * 19)
+    got = by_id(line_dedup.remove_repeated_lines(documents(spark, [f"1\n{pair}\n2\n{short}\n3", f"4\n{pair}\n5\n{short}\n6"])))
+    assert got[1]["text"] == f"4\n5\n{short}\n6"
+
+
 def test_line_removal_of_repeated_and_missing_ids(spark):
     rows = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc")], "doc_id bigint, text string")
     assert line_dedup.remove_repeated_lines(rows).count() == 4
