@@ -1,15 +1,17 @@
-"""Removal of passages that repeat across a corpus, found line by line.
+"""Removal of passages that repeat across a corpus, found piece by piece.
 
-Every run of three consecutive lines is a window, and so is every single line
-or pair of lines with fifty words or more, which may stand alone between others.  Windows are
+Texts are cut into pieces at line and sentence ends.  Every run of three
+consecutive pieces is a window, and so is every single piece or pair of pieces
+with fifty words or more, which may stand alone between others.  Windows are
 compared over the whole corpus by a 128-bit hash; the first occurrence (smallest
-document id, then position) stays and the lines that later occurrences cover
-go.  Windows overlap, so a repeated passage of any length from three lines up is
+document id, then position) stays and the pieces that later occurrences cover
+go.  Windows overlap, so a repeated passage of any length from three pieces up is
 covered without gaps.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -17,68 +19,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# Between two sentences of a line, but not after an initial or a list number.  Java and Python read it alike.
+SENTENCE_END = r"(?<=[.!?] )(?<! [A-Z0-9][.] )(?=[^ \n])|(?<=[。！？])(?=[^ \n。！？」』”])"
 LONG_WORDS = 50
 STEP_ROWS = 512
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, pos, lines, h1, h2`` of every window; blank windows are left out.
+def piece_windows(docs: DataFrame) -> DataFrame:
+    """``doc_id, pos, pieces, h1, h2`` of every window; blank windows are left out.
 
-    Lines are compared without surrounding blanks.  ``pos`` counts from 0.
+    Pieces are compared without surrounding blanks.  ``pos`` counts from 0.
     """
-    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda x: F.trim(x)).alias("lines"))
-    hashed = lines.select("doc_id", F.transform("lines", lambda x: F.struct(
-        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_LINES), x).alias("b"), (x == "").alias("blank"),
-        (F.length(x) - F.length(F.replace(x, F.lit(" "))) + (x != "").cast("int")).alias("words"))).alias("line"))
-    places = F.sequence(F.lit(0), F.size("line") - 1)
+    pieces = docs.select("doc_id", F.transform(F.split("text", f"\n|{SENTENCE_END}"), lambda x: F.trim(x)).alias("pieces"))
+    hashed = pieces.select("doc_id", F.transform("pieces", lambda x: F.struct(
+        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_PIECES), x).alias("b"), (x == "").alias("blank"),
+        (F.length(x) - F.length(F.replace(x, F.lit(" "))) + (x != "").cast("int")).alias("words"))).alias("piece"))
+    places = F.sequence(F.lit(0), F.size("piece") - 1)
 
     def window(i, n):
-        part = [F.get("line", i + k) for k in range(n)]
-        return F.struct(i.cast("int").alias("pos"), F.lit(n).alias("lines"), F.xxhash64(*[x["a"] for x in part]).alias("h1"),
+        part = [F.get("piece", i + k) for k in range(n)]
+        return F.struct(i.cast("int").alias("pos"), F.lit(n).alias("pieces"), F.xxhash64(*[x["a"] for x in part]).alias("h1"),
                         F.xxhash64(*[x["b"] for x in part]).alias("h2"))
 
-    runs = F.transform(F.filter(places, lambda i: (i <= F.size("line") - WINDOW_LINES) & ~(
-        F.get("line", i)["blank"] & F.get("line", i + 1)["blank"] & F.get("line", i + 2)["blank"])), lambda i: window(i, WINDOW_LINES))
-    single = F.transform(F.filter(places, lambda i: F.get("line", i)["words"] >= LONG_WORDS), lambda i: window(i, 1))
-    pairs = F.transform(F.filter(places, lambda i: F.get("line", i)["words"] + F.get("line", i + 1)["words"] >= LONG_WORDS),
+    runs = F.transform(F.filter(places, lambda i: (i <= F.size("piece") - WINDOW_PIECES) & ~(
+        F.get("piece", i)["blank"] & F.get("piece", i + 1)["blank"] & F.get("piece", i + 2)["blank"])), lambda i: window(i, WINDOW_PIECES))
+    single = F.transform(F.filter(places, lambda i: F.get("piece", i)["words"] >= LONG_WORDS), lambda i: window(i, 1))
+    pairs = F.transform(F.filter(places, lambda i: F.get("piece", i)["words"] + F.get("piece", i + 1)["words"] >= LONG_WORDS),
                         lambda i: window(i, 2))
     return hashed.select("doc_id", F.explode(F.concat(runs, pairs, single)).alias("w")).select("doc_id", "w.*")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, covered``: the lines in windows that occurred before, in this or an earlier document."""
-    windows = line_windows(docs)
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id, covered``: the pieces in windows that occurred before, in this or an earlier document."""
+    windows = piece_windows(docs)
     seen = (windows.groupBy("h1", "h2")
             .agg(F.min(F.struct("doc_id", "pos")).alias("kept"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").drop("n"))
     later = windows.join(seen, ["h1", "h2"]).where(F.struct("doc_id", "pos") != F.col("kept"))
-    return (later.select("doc_id", F.sequence("pos", F.col("pos") + F.col("lines") - 1).alias("covered"))
+    return (later.select("doc_id", F.sequence("pos", F.col("pos") + F.col("pieces") - 1).alias("covered"))
             .groupBy("doc_id").agg(F.flatten(F.collect_set("covered")).alias("covered")))
 
 
 def _without_covered(text: str | None, covered: list[int] | None) -> tuple[str | None, int, int]:
-    """A text without its covered lines, its line count and how many went.
+    """A text without its covered pieces, its line count and how many lines lost any.
 
     Each of them has a copy further ahead in the corpus, so the foremost copy always stays.
     """
     lines = [] if text is None else text.split("\n")
-    gone = set(covered or ())
-    return "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(lines), len(gone)
+    if not covered:
+        return text, len(lines), 0
+    gone, at, changed, out = set(covered), 0, 0, []
+    for line in lines:
+        pieces = re.split(SENTENCE_END, line)
+        left = [x for i, x in enumerate(pieces, at) if i not in gone]
+        at += len(pieces)
+        changed += len(left) < len(pieces)
+        if left:
+            out.append("".join(left))
+    return "\n".join(out), len(lines), changed
 
 
 def remove_repeated_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Every document with the lines of repeated passages removed.
+    """Every document with repeated passages removed.
 
     Takes ``doc_id, text`` and returns ``doc_id, text, n_lines, n_removed`` and
-    the ``carried`` columns, one row per input row.  A null text stays null and
-    an empty one empty.  Documents of fewer than three short lines are unchanged.  Of
+    the ``carried`` columns, one row per input row.  ``n_removed`` counts the
+    lines that went wholly or in part.  A null text stays null and an empty one
+    empty.  Documents of fewer than three short pieces are unchanged.  Of
     exact copies the one with the smallest id keeps its text.  Rows with a null
     id are never changed and no other row loses lines to them.  Ids are taken as
     unique; rows that repeat one lose the positions that any of them loses.
     """
     texts = docs.select("doc_id", "text", *carried)
-    hits = repeated_lines(texts.where(F.col("doc_id").isNotNull()))
+    hits = repeated_pieces(texts.where(F.col("doc_id").isNotNull()))
     rows = texts.join(hits, "doc_id", "left").select("doc_id", *carried, "text", "covered")
 
     def rebuild(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

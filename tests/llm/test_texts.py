@@ -48,6 +48,14 @@ def test_two_lines_are_a_passage_if_long_together(spark):
     assert got[1]["text"] == f"4\n5\n{short}\n6"
 
 
+def test_passage_within_lines_goes(spark):
+    shared = "It rained all day. Nobody went out! Why would they? 👍. The cat slept."
+    texts = [f"One start. {shared} One end.", f"First line.\nOther start. {shared} Other end.\nLast line.", "By J. R. R. T. and A. B. C. D.", "For J. R. R. T. and A. B. C. E."]
+    got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(4)] == [texts[0], "First line.\nOther start. Other end.\nLast line.", *texts[2:]]
+    assert (got[1]["n_lines"], got[1]["n_removed"]) == (3, 1)
+
+
 def test_line_removal_of_repeated_and_missing_ids(spark):
     rows = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc")], "doc_id bigint, text string")
     assert line_dedup.remove_repeated_lines(rows).count() == 4
