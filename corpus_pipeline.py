@@ -19,11 +19,6 @@ from curbside.session import new_work_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon does not reject; it learns from ``labels`` outside the held-out quarter."""
     lexicon = toxicity.fit_lexicon(docs, table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id"))))
@@ -38,13 +33,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return kept(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    """One row, that with the smallest id, of each group of near duplicates.
+
+    Rows without an id or with a repeated one are grouped like any other; a
+    group keeps a row without an id only if it has no other.  Rows get a key
+    of their own, stored with them so that it stays the same on each read.
+    """
+    folder = new_work_dir(spark, "keyed")
+    docs.select(F.monotonically_increasing_id().alias("row_key"), *COLUMNS).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*COLUMNS)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with flatter source, language and topic shares."""
-    return kept(docs, mixing.mix_documents(docs).where("is_selected"))
+    return mixing.sample_documents(docs.select(*COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,6 +123,23 @@ def cell_rates(rows: DataFrame, powers: Mapping[str, float], kept_share: float)
     return F.broadcast(rates) if few else rates
 
 
+def is_drawn(seed: int, *key: str | Column) -> Column:
+    """Whether a row is selected, by its ``probability`` and the hash of its key."""
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(1 << 53))).cast("double")
+    return chance < F.col("probability")
+
+
+def sample_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, seed: int = 0, kept_share: float = KEPT_SHARE) -> DataFrame:
+    """The rows of ``docs`` that ``mix_documents`` selects, with all their columns.
+
+    Each row is judged by itself: one without an id is drawn by its text.
+    """
+    rates = cell_rates(described(docs), powers, kept_share)
+    text_without_id = F.when(F.col("doc_id").isNull(), F.col("text"))  # a null leaves the hash of the id as it is
+    return (with_probability(docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))), rates)
+            .where(is_drawn(seed, "doc_id", text_without_id)).select(*docs.columns))
+
+
 def mix_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, seed: int = 0, kept_share: float = KEPT_SHARE) -> DataFrame:
     """``doc_id, source, lang, topic, n_tokens, probability, is_selected`` of every document.
 
@@ -135,6 +152,5 @@ def mix_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, see
     alike if in one cell.
     """
     rows = saved(described(docs, "doc_id"))
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))).cast("double")
     return with_probability(rows, cell_rates(rows, powers, kept_share)).select(
-        "doc_id", *MARGINS, "n_tokens", "probability", (chance < F.col("probability")).alias("is_selected"))
+        "doc_id", *MARGINS, "n_tokens", "probability", is_drawn(seed, "doc_id").alias("is_selected"))
