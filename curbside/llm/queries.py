@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import bpe, language_id, line_dedup, mixing, sharding, simhash, syncmers, topk_search, toxicity, warc
-from curbside.llm.common import is_held_out, rows_of, table
+from curbside.llm import (alignment, bpe, decontamination, language_id, line_dedup, mixing, sharding, simhash, syncmers, topk_search,
+                          toxicity, vector_codes, warc)
+from curbside.llm.common import is_held_out, rows_of, saved, table
 from curbside.session import new_work_dir
 
 SHARDS = 16
@@ -28,6 +29,14 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def byte_tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the passages that an earlier document already has."""
     return line_dedup.remove_repeated_lines(table(spark, root, "documents"))
@@ -114,3 +123,31 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Sampling probability of every document for a mix with flatter source, language and topic shares."""
     return mixing.mix_documents(table(spark, root, "documents"))
+
+
+def find_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is benchmark text, in passages of ten words, and from how many items."""
+    found = decontamination.find_benchmark_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-digit code of every embedding, what the code loses, and how much that is over each label."""
+    vectors = table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = saved(vector_codes.encode_vectors(vectors, codebooks))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How two published tokenizers cut every document, and how common its token pairs are in all of them."""
+    index = alignment.index_links(table(spark, root, "documents"), byte_tokenizer_path(), piece_tokenizer_path(),
+                                  lambda groups: hashlib.sha256(groups.encode()).hexdigest())
+    return alignment.score_documents(index).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
