@@ -14,7 +14,6 @@ The same postings then carry the counts back to their documents.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from curbside.llm.bpe import byte_characters, read_tokenizer
 from curbside.llm.common import rows_of
@@ -36,6 +35,9 @@ BLOCK_LINKS = 4_000_000  # a block ends early at this many links, which bounds i
 BITMAP_BYTES = BLOCK_DOCS // 8
 DOCUMENTS = 0  # the plane of the documents themselves; plane k has digit k of the further links
 
+# How byte-level vocabularies of this kind split a text before merging: contractions, words, numbers, marks, blanks.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 PAIR = ["a_id", "b_id"]
 INDEX_SCHEMA = pa.schema([
     ("block", pa.int64()), ("slot", pa.int32()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
@@ -57,15 +59,16 @@ class TokenizerPair:
     """A byte-level tokenizer (A) and a piece tokenizer with byte fallback (B)."""
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
+        spec = json.loads(byte_tokenizer)
         value = {c: bytes([i]) for i, c in enumerate(byte_characters())}
-        vocabulary = json.loads(byte_tokenizer)["model"]["vocab"]
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = b"".join(value.get(c, c.encode()) for c in token)
+        special = {token["content"] for token in spec["added_tokens"]}
+        # Ids follow the order of the merges, and special tokens are never made from text.
+        ranks = {b"".join(map(value.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.a = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (self.a_bytes, self.b_bytes))
@@ -74,7 +77,7 @@ class TokenizerPair:
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """Ids of both tokenizers for each text, which gets a space in front; none if either changes the text's bytes."""
         spaced = [" " + (text or "") for text in texts]
-        a = [found.ids for found in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        a = map(self.a.encode_ordinary, spaced)
         b = self.b.encode([text or "" for text in texts], num_threads=1)
         return [(x, y) if text and b"".join(map(self.a_bytes.__getitem__, x)) == s.encode() == b"".join(map(self.b_bytes.__getitem__, y))
                 else ([], []) for text, s, x, y in zip(texts, spaced, a, b)]
