@@ -1,12 +1,12 @@
 """Removal of passages that repeat across a corpus, found piece by piece.
 
-Texts are cut into pieces at line and sentence ends.  Every run of three
-consecutive pieces is a window, and so is every single piece or pair of pieces
-with fifty words or more, which may stand alone between others.  Windows are
-compared over the whole corpus by a 128-bit hash; the first occurrence (smallest
-document id, then position) stays and the pieces that later occurrences cover
-go.  Windows overlap, so a repeated passage of any length from three pieces up is
-covered without gaps.
+Texts are cut into pieces at line and sentence ends; blank pieces do not count.
+Every run of three consecutive pieces is a window, and so is every single piece
+or pair of pieces with fifty words or more, which may stand alone between others.
+Windows are compared over the whole corpus by a 128-bit hash; the first
+occurrence (smallest document id, then position) stays and what later
+occurrences cover goes.  Windows overlap, so a repeated passage of any length
+from three pieces up is covered without gaps.
 """
 
 from __future__ import annotations
@@ -19,46 +19,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from curbside.llm.common import saved
+
 WINDOW_PIECES = 3
 # Between two sentences of a line, but not after an initial or a list number.  Java and Python read it alike.
 SENTENCE_END = r"(?<=[.!?] )(?<! [A-Z0-9][.] )(?=[^ \n])|(?<=[。！？])(?=[^ \n。！？」』”])"
 LONG_WORDS = 50
 STEP_ROWS = 512
+MAX_BROADCAST_IDS = 1_000_000  # some 50 MB
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells rows of one id apart: 0 where the id is unique, else a hash of the text."""
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("again")))
+    few = repeated.count() <= MAX_BROADCAST_IDS
+    rows = docs.join(F.broadcast(repeated) if few else repeated, "doc_id", "left")
+    return rows.withColumn("copy", F.when(F.col("again"), F.xxhash64("text")).otherwise(0)).drop("again")
 
 
 def piece_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, pos, pieces, h1, h2`` of every window; blank windows are left out.
+    """``doc_id, copy, pos, last, h1, h2`` of every window: its first and last piece, from 0, and its hash.
 
-    Pieces are compared without surrounding blanks.  ``pos`` counts from 0.
+    Pieces are compared without surrounding blanks.
     """
-    pieces = docs.select("doc_id", F.transform(F.split("text", f"\n|{SENTENCE_END}"), lambda x: F.trim(x)).alias("pieces"))
-    hashed = pieces.select("doc_id", F.transform("pieces", lambda x: F.struct(
-        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_PIECES), x).alias("b"), (x == "").alias("blank"),
-        (F.length(x) - F.length(F.replace(x, F.lit(" "))) + (x != "").cast("int")).alias("words"))).alias("piece"))
-    places = F.sequence(F.lit(0), F.size("piece") - 1)
+    pieces = docs.select("doc_id", "copy", F.transform(F.split("text", f"\n|{SENTENCE_END}"), lambda x: F.trim(x)).alias("pieces"))
+    hashed = pieces.select("doc_id", "copy", F.filter(F.transform("pieces", lambda x, i: F.struct(
+        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_PIECES), x).alias("b"), i.alias("at"),
+        (F.length(x) - F.length(F.replace(x, F.lit(" "))) + (x != "").cast("int")).alias("words"))),
+        lambda piece: piece["words"] > 0).alias("piece"))
+    places = F.slice(F.sequence(F.lit(0), F.size("piece")), 1, F.size("piece"))
 
     def window(i, n):
         part = [F.get("piece", i + k) for k in range(n)]
-        return F.struct(i.cast("int").alias("pos"), F.lit(n).alias("pieces"), F.xxhash64(*[x["a"] for x in part]).alias("h1"),
+        return F.struct(part[0]["at"].alias("pos"), part[-1]["at"].alias("last"), F.xxhash64(*[x["a"] for x in part]).alias("h1"),
                         F.xxhash64(*[x["b"] for x in part]).alias("h2"))
 
-    runs = F.transform(F.filter(places, lambda i: (i <= F.size("piece") - WINDOW_PIECES) & ~(
-        F.get("piece", i)["blank"] & F.get("piece", i + 1)["blank"] & F.get("piece", i + 2)["blank"])), lambda i: window(i, WINDOW_PIECES))
+    runs = F.transform(F.slice(places, 1, F.greatest(F.size("piece") - WINDOW_PIECES + 1, F.lit(0))), lambda i: window(i, WINDOW_PIECES))
     single = F.transform(F.filter(places, lambda i: F.get("piece", i)["words"] >= LONG_WORDS), lambda i: window(i, 1))
     pairs = F.transform(F.filter(places, lambda i: F.get("piece", i)["words"] + F.get("piece", i + 1)["words"] >= LONG_WORDS),
                         lambda i: window(i, 2))
-    return hashed.select("doc_id", F.explode(F.concat(runs, pairs, single)).alias("w")).select("doc_id", "w.*")
+    return hashed.select("doc_id", "copy", F.explode(F.concat(runs, pairs, single)).alias("w")).select("doc_id", "copy", "w.*")
 
 
 def repeated_pieces(docs: DataFrame) -> DataFrame:
-    """``doc_id, covered``: the pieces in windows that occurred before, in this or an earlier document."""
+    """``doc_id, copy, covered``: the pieces in windows that occurred before, in this or an earlier document.
+
+    Where an occurrence overlaps the first one, only what lies beyond that is covered.
+    """
     windows = piece_windows(docs)
     seen = (windows.groupBy("h1", "h2")
-            .agg(F.min(F.struct("doc_id", "pos")).alias("kept"), F.count(F.lit(1)).alias("n"))
+            .agg(F.min(F.struct("doc_id", "copy", "pos", "last")).alias("kept"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").drop("n"))
-    later = windows.join(seen, ["h1", "h2"]).where(F.struct("doc_id", "pos") != F.col("kept"))
-    return (later.select("doc_id", F.sequence("pos", F.col("pos") + F.col("pieces") - 1).alias("covered"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_set("covered")).alias("covered")))
+    same_text = (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("copy") == F.col("kept.copy"))
+    start = F.when(same_text, F.greatest("pos", F.col("kept.last") + 1)).otherwise(F.col("pos"))
+    later = windows.join(seen, ["h1", "h2"]).where(~same_text | (F.col("pos") != F.col("kept.pos"))).where(start <= F.col("last"))
+    return (later.select("doc_id", "copy", F.sequence(start, F.col("last")).alias("covered"))
+            .groupBy("doc_id", "copy").agg(F.flatten(F.collect_set("covered")).alias("covered")))
 
 
 def _without_covered(text: str | None, covered: list[int] | None) -> tuple[str | None, int, int]:
@@ -88,12 +104,12 @@ def remove_repeated_lines(docs: DataFrame, carried: Sequence[str] = ()) -> DataF
     lines that went wholly or in part.  A null text stays null and an empty one
     empty.  Documents of fewer than three short pieces are unchanged.  Of
     exact copies the one with the smallest id keeps its text.  Rows with a null
-    id are never changed and no other row loses lines to them.  Ids are taken as
-    unique; rows that repeat one lose the positions that any of them loses.
+    id are never changed and no other row loses lines to them.  Rows that share
+    an id are compared like any others, but equal rows count as one.
     """
-    texts = docs.select("doc_id", "text", *carried)
+    texts = with_row_key(docs.select("doc_id", "text", *carried))
     hits = repeated_pieces(texts.where(F.col("doc_id").isNotNull()))
-    rows = texts.join(hits, "doc_id", "left").select("doc_id", *carried, "text", "covered")
+    rows = texts.join(hits, ["doc_id", "copy"], "left").select("doc_id", *carried, "text", "covered")
 
     def rebuild(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,21 +20,29 @@ def test_line_removal_equals_brute_force(spark):
     texts = ["\n".join(rng.choices("abcdef", k=rng.randint(0, 12))) for _ in range(60)] + ODD_TEXTS + ["a\na\na\na\na"]
     long = " ".join("w" * (k % 5 + 1) for k in range(50))
     texts += [f"1\n{long}\n2", f"3\n{long} \n4\n{long}", long[2:] + "\n5", long[2:] + "\n6"]  # the last two have 49 words
+    texts += ["other\n\nsummary\n\nbeta", "x\n\nsummary\n\ny", "\nu\n\nv\nw", "z\nu\nv\n\n\nw\nz"]
     first, marks = {}, []
     for i, t in enumerate(texts):
-        lines = [x.strip(" ") for x in (t or "").split("\n")]
+        lines = [(p, x.strip(" ")) for p, x in enumerate((t or "").split("\n")) if x.strip(" ")]
         for n in (3, 2, 1):
-            for p in range(len(lines) - n + 1):
-                window = tuple(lines[p:p + n])
-                if any(window) and (n == 3 or sum(len(x.split(" ")) for x in window if x) >= 50):
-                    marks.append((i, p, n, first.setdefault(window, (i, p))))
+            for start in range(len(lines) - n + 1):
+                places, window = zip(*lines[start:start + n])
+                if n == 3 or sum(len(x.split(" ")) for x in window) >= 50:
+                    marks.append((i, places[0], places[-1], first.setdefault(window, (i, places[0], places[-1]))))
     got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts), ["source"]))
     for i, t in enumerate(texts):
-        gone = {p + k for j, p, n, f in marks if j == i and f != (i, p) for k in range(n)}
+        gone = {line for j, p, last, kept in marks if j == i and kept != (i, p, last)
+                for line in range(max(p, kept[2] + 1) if kept[0] == i else p, last + 1)}
         expected = t if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone)
         assert (got[i]["text"], got[i]["n_removed"]) == (expected, len(gone))
 
 
+def test_headings_and_the_kept_passage_stay(spark):
+    texts = ["Intro\n\nSummary\n\nAlpha text", "Other\n\nSummary\n\nBeta text", "a\na\na\na\na"]
+    got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(3)] == [*texts[:2], "a\na\na"]
+
+
 def test_seen_passage_goes_from_a_text_that_has_copies(spark):
     texts = ["a\nb\nc", "x\na\nb\nc\ny", "x\na\nb\nc\ny"]
     got = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)))
@@ -57,9 +65,14 @@ def test_passage_within_lines_goes(spark):
 
 
 def test_line_removal_of_repeated_and_missing_ids(spark):
-    rows = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc")], "doc_id bigint, text string")
-    assert line_dedup.remove_repeated_lines(rows).count() == 4
-    assert line_dedup.remove_repeated_lines(rows.limit(0)).count() == 0
+    rows = [(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (1, "d\ne\nf\ng"), (1, "h\na\nb\nc"), (2, "a\nb\nc")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = line_dedup.remove_repeated_lines(docs).select("doc_id", "text").collect()
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in got)
+    # Of two texts with one id, which is the first is settled by their hashes.
+    assert kept[0] == (0, "a\nb\nc") and kept[-1] == (2, "") and (1, "d\ne\nf\ng") in kept
+    assert kept[1:-1] in ([(1, "a\nb\nc")] * 2 + [(1, "d\ne\nf\ng"), (1, "h")], [(1, "")] * 2 + [(1, "d\ne\nf\ng"), (1, "h\na\nb\nc")])
+    assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
 def test_language_of_held_out_texts(spark):
