@@ -11,14 +11,15 @@ number of raw events a single device sends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.timecols import shift_seconds, window_end
+from curbside.functions.timecols import window_end
 from curbside.operators.fleet import usable_pings
 from curbside.operators.spatial import ZoneIndex, locate_points, lowest_zone
 
 ROUND = ["market_id", "window_end"]
+BROADCAST_MAX_PLACES = 1_000_000  # a time and two numbers each
 
 
 def round_riders(located_requests: DataFrame, interval_s: int, by: str = "request_ts") -> DataFrame:
@@ -50,22 +51,49 @@ def status_timeline(status: DataFrame, interval_s: int, by: str = "event_ts") ->
     return s.select("driver_id", "b", F.col("_s.active").alias("active"), F.col("_s.event_ts").alias("status_ts"), "next_b")
 
 
+def aligned_blocks(first: Column, last: Column, levels: int) -> Column:
+    """The whole numbers ``first`` to ``last`` as blocks ``struct<level, block>``, each once.
+
+    A block of level ``n`` holds 2**n numbers and starts at a multiple of that, so
+    a number lies in one block per level.  Any range shorter than 2**levels takes
+    two blocks per level at most.
+    """
+    def at(level: Column) -> Column:
+        start = -F.call_function("shiftright", -first, level)
+        stop = F.call_function("shiftright", last + 1, level)
+        def block(number, odd):
+            return F.when((start < stop) & (odd % 2 != 0), F.struct(level.alias("level"), number.alias("block")))
+        return F.array(block(start, start), block(stop - 1, stop))
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), at)))
+
+
 def active_windows(status: DataFrame, interval_s: int, windows: DataFrame, by: str = "event_ts") -> DataFrame:
     """(driver_id, status_ts, window_end) for every ``window_end`` in ``windows``
     at which the driver's latest status is active.
 
-    A driver's active span meets the windows by day, and only on days that have
-    windows, so a single request dated far ahead adds one window and no more.
+    Windows are numbered.  A driver's active span is cut into aligned blocks and
+    meets its windows in an equi-join on the block, so every joined row is a row
+    of the result, however long or short spans are and however far apart windows lie.
     """
-    windows = windows.select("window_end", F.to_date("window_end").alias("_day")).distinct()
-    days = [r["_day"] for r in windows.select("_day").distinct().collect()]  # calendar days, however many rounds
-    start = F.col("b")
-    stop = F.coalesce(shift_seconds(F.col("next_b"), -interval_s), F.lit("9999-12-31").cast("timestamp"))
-    spans = status_timeline(status, interval_s, by).where("active").select("driver_id", "status_ts", start.alias("_start"), stop.alias("_stop"))
-    spans = spans.withColumn("_day", F.explode(F.filter(
-        F.array(*map(F.lit, sorted(days))), lambda d: (d >= F.to_date("_start")) & (d <= F.to_date("_stop")))))
-    return (spans.join(windows, "_day").where(F.col("window_end").between(F.col("_start"), F.col("_stop")))
-            .select("driver_id", "status_ts", "window_end"))
+    def number(end: str) -> Column:
+        return F.floor(F.unix_micros(end) / F.lit(interval_s * 1_000_000))
+
+    windows = windows.select("window_end").distinct().withColumn("_n", number("window_end"))
+    size = windows.agg(F.coalesce(F.min("_n"), F.lit(0)).alias("first"), F.coalesce(F.max("_n"), F.lit(0)).alias("last"),
+                       F.count(F.lit(1)).alias("n")).first()
+    levels = (size["last"] - size["first"] + 1).bit_length()
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels)))
+    places = (windows.select("window_end", "_n", level.alias("level"))
+              .select("window_end", "level", F.call_function("shiftright", "_n", "level").alias("block")))
+    if size["n"] * (levels + 1) <= BROADCAST_MAX_PLACES:
+        places = F.broadcast(places)
+    start = F.greatest(number("b"), F.lit(size["first"]))
+    stop = F.least(F.coalesce(number("next_b") - 1, F.lit(size["last"])), F.lit(size["last"]))
+    spans = (status_timeline(status, interval_s, by).where("active").where(start <= stop)
+             .select("driver_id", "status_ts", F.explode(aligned_blocks(start, stop, levels)).alias("_b"))
+             .select("driver_id", "status_ts", "_b.level", "_b.block"))
+    return spans.join(places, ["level", "block"]).select("driver_id", "status_ts", "window_end")
 
 
 def position_timeline(pings: DataFrame, index: ZoneIndex, interval_s: int, last_end, by: str = "ts") -> DataFrame:
