@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.timecols import utc_hour
@@ -96,18 +96,24 @@ def shortlist(ranked: DataFrame, factor: int = 2) -> DataFrame:
 RouteProvider = Callable[[DataFrame], DataFrame]
 
 
+def micro_degrees(name: str) -> Column:
+    return F.round(F.col(name) * F.lit(1_000_000.0)).cast("bigint")
+
+
+def grid_duration() -> Column:
+    """60 s + one second per 200 micro-degrees of Manhattan distance between driver and rider."""
+    distance = sum(F.abs(micro_degrees(f"rider_{axis}") - micro_degrees(f"driver_{axis}")) for axis in ("lon", "lat"))
+    return (F.lit(60) + F.floor(distance / F.lit(200))).cast("bigint")
+
+
 def grid_route_provider(pairs: DataFrame) -> DataFrame:
     """Stand-in routing service computed from the coordinates.
 
-    Duration = 60 s + one second per 200 micro-degrees of Manhattan distance
-    between driver and rider.  Pairs with (rider_id + driver_id) divisible by
-    7 model calls the service fails to answer and return no row.
+    Pairs with (rider_id + driver_id) divisible by 7 model calls the service
+    fails to answer and return no row.
     """
-    def micro(c):
-        return F.round(F.col(c) * F.lit(1_000_000.0)).cast("bigint")
-    dist = F.abs(micro("rider_lon") - micro("driver_lon")) + F.abs(micro("rider_lat") - micro("driver_lat"))
     return (pairs.where(F.pmod(F.col("rider_id") + F.col("driver_id"), F.lit(7)) != 0)
-            .select(*PAIR, (F.lit(60) + F.floor(dist / F.lit(200))).cast("bigint").alias("duration_s")))
+            .select(*PAIR, grid_duration().alias("duration_s")))
 
 
 def route_shortlist(short: DataFrame, provider: RouteProvider = grid_route_provider, persist: bool = True) -> DataFrame:

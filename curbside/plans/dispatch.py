@@ -15,6 +15,7 @@ from curbside.functions.timecols import utc_date, window_end
 from curbside.operators import costs as C
 from curbside.operators.matching import assign_rounds as solve_rounds
 from curbside.operators.matching import assignment_totals
+from curbside.operators.route_store import RouteStore
 from curbside.operators.rounds import ROUND, candidate_pairs as pair_rounds, round_sizes
 from curbside.operators.spatial import locate_points
 from curbside.plans.inputs import REQUEST_KEY, DispatchInputs
@@ -89,6 +90,16 @@ def route_shortlist(spark: SparkSession, root: str, interval_s: int = DEFAULT_IN
     return C.route_shortlist(_shortlist(inp, C.CostRules()), provider)
 
 
+def routed_time_store(spark: SparkSession, root: str, split: str = "2026-03-04", store_dir: str | None = None,
+                      interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
+    """What a store of routed times holds after two runs: over the rounds up to ``split``, then over all rounds."""
+    pairs = shortlist(spark, root, interval_s).checkpoint(eager=True)
+    store = RouteStore(store_dir or new_work_dir(spark, "routed-times"))
+    store(pairs.where(F.col("window_end") <= F.lit(split).cast("timestamp")))
+    store(pairs)
+    return store.report(spark)
+
+
 def _pair_costs(inp: DispatchInputs, rules: C.CostRules, provider) -> DataFrame:
     attached = C.rank_drivers(_attached(inp, rules)).checkpoint(eager=True)
     routed = C.route_shortlist(C.shortlist(attached, rules.shortlist_factor), provider)

@@ -531,3 +531,38 @@ SELECT market_id, hod, count(*) AS n_trips, count(*) FILTER (WHERE a IS NULL OR
        avg(duration_s - a) FILTER (WHERE a IS NOT NULL AND s IS NOT NULL) AS mean_error_s
 FROM judged GROUP BY ALL
 """
+
+TRAVEL_TIME_DRIFT_SQL = f"""
+WITH {_TRIPS}
+SELECT src_zone, dst_zone, hod, count(*) AS n_trips, avg_s AS mean_s, std_s, avg(duration_s) AS trip_mean_s,
+       avg(duration_s) - avg_s AS drift_s, (avg(duration_s) - avg_s) / nullif(std_s, 0) AS drift_sigmas
+FROM driven JOIN published USING (src_zone, dst_zone, hod) WHERE avg_s IS NOT NULL
+GROUP BY src_zone, dst_zone, hod, avg_s, std_s
+"""
+
+ROUTED_TIME_STORE_SQL = f"""
+WITH {_PAIRS},
+drives AS (
+  SELECT driver_lat, driver_lon, rider_lat, rider_lon, bool_or(window_end <= TIMESTAMP '2026-03-04') AS early
+  FROM short GROUP BY ALL
+),
+whole AS (
+  SELECT *, CAST(round(driver_lat * 1000000) AS BIGINT) AS a, CAST(round(driver_lon * 1000000) AS BIGINT) AS b,
+         CAST(round(rider_lat * 1000000) AS BIGINT) AS c, CAST(round(rider_lon * 1000000) AS BIGINT) AS d
+  FROM drives
+)
+SELECT driver_lat, driver_lon, rider_lat, rider_lon,
+       CASE WHEN (a + b + c + d) % 7 != 0 THEN 60 + (abs(a - c) + abs(b - d)) // 200 END AS duration_s,
+       CASE WHEN early THEN 1 ELSE 2 END AS first_run,
+       CASE WHEN early AND (a + b + c + d) % 7 = 0 THEN 2 ELSE 1 END AS n_asked
+FROM whole
+"""
+
+PUBLISH_EVENTS_SQL = f"""
+SELECT 'RIDER' AS topic, CAST(rider_id AS VARCHAR) AS msg_key, rider_id AS entity_id, request_ts AS event_ts, lat, lon,
+       CAST(NULL AS BOOLEAN) AS active
+FROM ({DECODE_REQUEST_MESSAGES_SQL}) WHERE valid
+UNION ALL
+SELECT 'DRIVER', CAST(driver_id AS VARCHAR), driver_id, event_ts, NULL, NULL, active
+FROM ({DECODE_STATUS_MESSAGES_SQL}) WHERE valid
+"""

@@ -68,6 +68,19 @@ def complete_travel_times(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
+def travel_time_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone pair and hour of day, how far trips depart from the published travel time, in seconds and deviations."""
+    inp = DispatchInputs(spark, root)
+    n, seconds = F.col("n"), F.col("duration_s").cast("decimal(20,0)")
+    driven = (route_durations(inp).groupBy(*ROUTE)
+              .agg(F.sum("n").alias("n_trips"), (F.sum(seconds * n).cast("double") / F.sum("n")).alias("trip_mean_s")))
+    published = best_travel_times(inp.travel_times, driven.select(*ROUTE)).where("avg_s IS NOT NULL")
+    drift = F.col("trip_mean_s") - F.col("avg_s")
+    return driven.join(published, ROUTE).select(
+        *ROUTE, "n_trips", F.col("avg_s").alias("mean_s"), "std_s", "trip_mean_s", drift.alias("drift_s"),
+        F.when(F.col("std_s") != 0, drift / F.col("std_s")).alias("drift_sigmas"))
+
+
 def fallback_cost_backtest(spark: SparkSession, root: str, rules: CostRules = CostRules()) -> DataFrame:
     """Per market and hour of day, how the cost estimate for unrouted pairs compares with actual trips."""
     inp = DispatchInputs(spark, root)

@@ -30,7 +30,8 @@ CASES = [
     (RP.zone_demand_by_hour, R.ZONE_DEMAND_BY_HOUR_SQL), (RP.pickups_by_zone_hour, R.PICKUPS_BY_ZONE_HOUR_SQL),
     (D.travel_times_at_hour, R.TRAVEL_TIMES_AT_HOUR_SQL), (RP.travel_time_coverage, R.TRAVEL_TIME_COVERAGE_SQL),
     (TR.complete_travel_times, R.COMPLETE_TRAVEL_TIMES_SQL), (TR.fallback_cost_backtest, R.FALLBACK_COST_BACKTEST_SQL),
-    (BT.build_travel_times_base, R.BUILD_TRAVEL_TIMES_BASE_SQL), (BT.build_pickups_base, R.BUILD_PICKUPS_BASE_SQL),
+    (TR.travel_time_drift, R.TRAVEL_TIME_DRIFT_SQL), (D.routed_time_store, R.ROUTED_TIME_STORE_SQL),
+    (EV.publish_events, R.PUBLISH_EVENTS_SQL), (BT.build_travel_times_base, R.BUILD_TRAVEL_TIMES_BASE_SQL), (BT.build_pickups_base, R.BUILD_PICKUPS_BASE_SQL),
 ]
 
 
