@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -67,12 +67,13 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
     Where an occurrence overlaps the first one, only what lies beyond that is covered.
     """
     windows = piece_windows(docs)
-    seen = (windows.groupBy("h1", "h2")
-            .agg(F.min(F.struct("doc_id", "copy", "pos", "last")).alias("kept"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").drop("n"))
+    # Counting takes no sort; only windows that repeat are put in order.
+    again = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    in_order = Window.partitionBy("h1", "h2").orderBy("doc_id", "copy", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    repeated = windows.join(again, ["h1", "h2"]).withColumn("kept", F.first(F.struct("doc_id", "copy", "pos", "last")).over(in_order))
     same_text = (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("copy") == F.col("kept.copy"))
     start = F.when(same_text, F.greatest("pos", F.col("kept.last") + 1)).otherwise(F.col("pos"))
-    later = windows.join(seen, ["h1", "h2"]).where(~same_text | (F.col("pos") != F.col("kept.pos"))).where(start <= F.col("last"))
+    later = repeated.where(~same_text | (F.col("pos") != F.col("kept.pos"))).where(start <= F.col("last"))
     return (later.select("doc_id", "copy", F.sequence(start, F.col("last")).alias("covered"))
             .groupBy("doc_id", "copy").agg(F.flatten(F.collect_set("covered")).alias("covered")))
 
