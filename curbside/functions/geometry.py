@@ -104,7 +104,9 @@ def polygon_edges(shape: Column) -> Column:
 def polygons_contain(polygons: Column, px: Column, py: Column, fx: Column, fy: Column) -> Column:
     """True when the point is inside one of the polygons or on its boundary.
 
-    The point is ``px + fx, py + fy``: scaled units and remainder.  Boundary: it
+    ``polygons`` holds the edges of each that may matter to the point, and
+    ``odd``: 1 if a ray from it crosses an odd number of the others.  The point
+    is ``px + fx, py + fy``: scaled units and remainder.  Boundary: it
     is collinear with an edge and inside the edge's bounding box.  Interior:
     a ray towards +x crosses the polygon's rings an odd number of times, which
     leaves out its holes.  A half-open rule counts a ray through a vertex once.
@@ -122,7 +124,8 @@ def polygons_contain(polygons: Column, px: Column, py: Column, fx: Column, fy: C
     def crossed(e):
         return ((e["ay"] > y) != (e["by"] > y)) & ((side(e) > 0) == (e["by"] > e["ay"]))
 
-    return F.exists(polygons, lambda edges: F.exists(edges, on_edge) | (F.size(F.filter(edges, crossed)) % 2 == 1))
+    return F.exists(polygons, lambda p: F.exists(p["edges"], on_edge)
+                    | ((F.size(F.filter(p["edges"], crossed)) + p["odd"]) % 2 == 1))
 
 
 def distinct_vertex_centre(shape: Column) -> Column:

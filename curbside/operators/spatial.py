@@ -1,68 +1,55 @@
 """Distributed point-in-zone join.
 
 Spark has no spatial predicate, and a bare range condition plans as a nested
-loop.  Instead each zone's bounding box is cut into grid cells; points and
-zone cells meet in an equi-join on the cell, and only those candidates are
-refined with the exact test of ``functions.geometry.polygons_contain``
-(filter-and-refine).  The zone side is broadcast only when a counted bound on
-its size (zones and edges) is under the limit; otherwise both sides shuffle
-on the cell, and adaptive execution splits a hot cell (a taxi rank, a parked
-probe device) into several tasks.
+loop.  Instead each zone is cut into nested square cells (``zone_cells``), and
+points meet them in an equi-join.  A point in an inner cell is in the zone
+without further test; in a border cell it is tested exactly against the few
+edges kept there.  The cells are broadcast only when their counted size is
+under the limit; otherwise both sides shuffle on the cell, and adaptive
+execution splits a hot cell (a taxi rank, a parked probe device) into several
+tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions import geometry as G
+from curbside.operators.zone_cells import CELL_SCHEMA, SPLIT, cut_zones
 
-DEFAULT_CELL_DEG = 0.01
-# ~48 bytes per edge once deserialised; 2M edges stay well under 128 MB.
-BROADCAST_MAX_EDGES = 2_000_000
-# Two numbers and an id each.
-BROADCAST_MAX_CELLS = 2_000_000
+DEFAULT_CELL_DEG = 0.001  # side of the smallest cells
+# ~48 bytes per edge and per cell once deserialised; 2M of them stay near 100 MB.
+BROADCAST_MAX_PARTS = 2_000_000
+CELL = ["_level", "_cx", "_cy"]
 
 
 @dataclass
 class ZoneIndex:
     """Zones prepared for point lookup.
 
-    ``shapes``: zone_id, market_id, bounding box and scaled edges per polygon.
-    ``cells``: one row per zone and grid cell its bounding box touches.
+    ``cells``: one row per zone and cell that it touches, with the edges to test there (null in inner cells).
+    ``sides``: cell side in scaled units for each level in use.
     """
-    shapes: DataFrame
     cells: DataFrame
-    grid: int
+    sides: dict[int, int]
     broadcastable: bool
 
 
 def build_zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                     broadcast_max_edges: int = BROADCAST_MAX_EDGES) -> ZoneIndex:
+                     broadcast_max_parts: int = BROADCAST_MAX_PARTS) -> ZoneIndex:
     """Index zones (columns ``zone_id, market_id, shape``) for ``locate_points``."""
     grid = max(1, int(round(cell_deg * G.SCALE)))
-    shapes = (zones.where(F.col("shape").isNotNull())
-              .select("zone_id", "market_id", G.polygon_edges(F.col("shape")).alias("_polygons"))
-              .withColumn("_edges", F.flatten("_polygons"))
-              .withColumn("_minx", F.array_min(F.transform("_edges", lambda e: e["ax"])))
-              .withColumn("_maxx", F.array_max(F.transform("_edges", lambda e: e["ax"])))
-              .withColumn("_miny", F.array_min(F.transform("_edges", lambda e: e["ay"])))
-              .withColumn("_maxy", F.array_max(F.transform("_edges", lambda e: e["ay"])))
-              .withColumn("_n_edges", F.size("_edges")).drop("_edges")
-              .checkpoint(eager=True))
-    width, height = (F.floor(F.col(f"_max{c}") / grid) - F.floor(F.col(f"_min{c}") / grid) + 1 for c in "xy")
-    stats = shapes.agg(F.coalesce(F.sum("_n_edges"), F.lit(0)).alias("edges"),
-                       F.coalesce(F.sum(width * height), F.lit(0)).alias("cells")).first()
-    broadcastable = stats["edges"] <= broadcast_max_edges and stats["cells"] <= BROADCAST_MAX_CELLS
-    cells = (shapes
-             .select("zone_id",
-                     F.explode(F.sequence(F.floor(F.col("_minx") / grid), F.floor(F.col("_maxx") / grid))).alias("_cx"),
-                     F.floor(F.col("_miny") / grid).alias("_cy0"),
-                     F.floor(F.col("_maxy") / grid).alias("_cy1"))
-             .select("zone_id", "_cx", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy")))
-    return ZoneIndex(shapes=shapes, cells=cells, grid=grid, broadcastable=broadcastable)
+    cells = (zones.where(F.col("shape").isNotNull())
+             .select(F.col("zone_id").cast("bigint"), F.col("market_id").cast("bigint"),
+                     G.polygon_edges(F.col("shape")).alias("polygons"))
+             .mapInArrow(cut_zones(grid), CELL_SCHEMA).checkpoint(eager=True))
+    n_edges = F.aggregate(F.coalesce("_polygons", F.array()), F.lit(0), lambda n, p: n + F.size(p["edges"]))
+    stats = cells.groupBy("_level").agg(F.sum(n_edges + 1).alias("parts")).collect()  # at most one row per level
+    return ZoneIndex(cells=cells, sides={r["_level"]: grid * SPLIT ** r["_level"] for r in stats},
+                     broadcastable=sum(r["parts"] for r in stats) <= broadcast_max_parts)
 
 
 def locate_points(points: DataFrame, index: ZoneIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:
@@ -71,23 +58,18 @@ def locate_points(points: DataFrame, index: ZoneIndex, lon: str = "lon", lat: st
     Points with a null, NaN or impossible coordinate, or inside no zone, give no row.  A point on
     a border shared by several zones gives one row per zone.
     """
-    grid = index.grid
+    places = [F.struct(F.lit(level).alias("_level"), F.floor(F.col("_px") / side).alias("_cx"),
+                       F.floor(F.col("_py") / side).alias("_cy")) for level, side in sorted((index.sides or {0: 1}).items())]
     pts = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
            .withColumn("_px", G.scaled(F.col(lon)))
            .withColumn("_py", G.scaled(F.col(lat)))
            .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
-           .withColumn("_cx", F.floor(F.col("_px") / grid))
-           .withColumn("_cy", F.floor(F.col("_py") / grid)))
-    cells, shapes = index.cells, index.shapes
-    if index.broadcastable:
-        cells, shapes = F.broadcast(cells), F.broadcast(shapes)
-    cand = pts.join(cells, ["_cx", "_cy"])
-    inside = (cand.join(shapes, "zone_id")
-              .where((F.col("_px") >= F.col("_minx")) & (F.col("_px") <= F.col("_maxx"))
-                     & (F.col("_py") >= F.col("_miny")) & (F.col("_py") <= F.col("_maxy")))
-              .where(G.polygons_contain(F.col("_polygons"), F.col("_px"), F.col("_py"),
-                                        G.remainder(F.col(lon), F.col("_px")), G.remainder(F.col(lat), F.col("_py")))))
-    return inside.drop("_px", "_py", "_cx", "_cy", "_polygons", "_n_edges", "_minx", "_maxx", "_miny", "_maxy")
+           .select("*", F.inline(F.array(*places))))
+    inside = (pts.join(F.broadcast(index.cells) if index.broadcastable else index.cells, CELL)
+              .where(F.col("_polygons").isNull()
+                     | G.polygons_contain(F.col("_polygons"), F.col("_px"), F.col("_py"),
+                                          G.remainder(F.col(lon), F.col("_px")), G.remainder(F.col(lat), F.col("_py")))))
+    return inside.drop("_px", "_py", *CELL, "_polygons")
 
 
 def lowest_zone(located: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,7 +81,4 @@ def lowest_zone(located: DataFrame, keys: list[str]) -> DataFrame:
 
 def flag_lowest(located: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``is_lowest``: true only for the smallest containing zone of each point."""
-    lowest = located.groupBy(*keys).agg(F.min("zone_id").alias("_lowest"))
-    return (located.join(lowest, keys)
-            .withColumn("is_lowest", F.col("zone_id") == F.col("_lowest"))
-            .drop("_lowest"))
+    return located.withColumn("is_lowest", F.col("zone_id") == F.min("zone_id").over(Window.partitionBy(*keys)))

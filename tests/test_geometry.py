@@ -1,3 +1,6 @@
+import math
+import random
+
 from pyspark.sql import functions as F
 
 from curbside.functions import geometry as G
@@ -89,3 +92,56 @@ def test_points_that_are_odd_or_barely_outside(spark):
               6: (6.5, 1.5), 7: (1.0, 0.5), 8: (5.5, 2.5)}
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in points.items()], "pid bigint, lon double, lat double")
     assert sorted((r["pid"], r["zone_id"]) for r in locate_points(df, index).collect()) == [(5, 1), (6, 2), (7, 1)]
+
+
+def _ragged_ring(rng, x, y, radius, n):
+    """A made-up outline with ``n`` corners at changing distance from its centre, closed."""
+    turns = [2 * math.pi * i / n for i in range(n)]
+    ring = [(round(x + rng.uniform(0.6, 1) * radius * math.cos(t), 6), round(y + rng.uniform(0.6, 1) * radius * math.sin(t), 6))
+            for t in turns]
+    return ring + ring[:1]
+
+
+def _contains(rings, x, y):
+    """Even-odd rule over all edges; random points never lie on one."""
+    return sum((ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay)
+               for ring in rings for (ax, ay), (bx, by) in zip(ring, ring[1:])) % 2 == 1
+
+
+def test_nested_cells_agree_with_whole_outlines(spark):
+    rng = random.Random(5)
+    zones = {1: [_ragged_ring(rng, 0, 0, 1, 400), _ragged_ring(rng, 0.1, 0, 0.3, 50)],  # with a hole
+             2: [_ragged_ring(rng, 1.2, 0.3, 0.5, 7)], 3: [_ragged_ring(rng, -0.7, -0.7, 0.01, 900)]}
+    text = lambda rings: "POLYGON (" + ", ".join("(" + ", ".join(f"{x} {y}" for x, y in r) + ")" for r in rings) + ")"
+    df = spark.createDataFrame([(k, 7, text(r)) for k, r in zones.items()], "zone_id bigint, market_id bigint, g string")
+    shapes = df.select("zone_id", "market_id", G.wkt_to_shape(F.col("g")).alias("shape"))
+    spots = [(rng.uniform(-1.1, 1.8), rng.uniform(-1.1, 1.1)) for _ in range(3000)]
+    spots += [(rng.uniform(-0.71, -0.69), rng.uniform(-0.71, -0.69)) for _ in range(1000)]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(spots)], "pid bigint, lon double, lat double")
+    want = sorted((i, k) for i, p in enumerate(spots) for k, rings in zones.items() if _contains(rings, *p))
+    index = build_zone_index(shapes)
+    assert len(index.sides) > 2
+    assert sorted(map(tuple, locate_points(points, index).select("pid", "zone_id").collect())) == want
+    shuffled = build_zone_index(shapes, broadcast_max_parts=0)
+    assert sorted(map(tuple, locate_points(points, shuffled).select("pid", "zone_id").collect())) == want
+    most = index.cells.select(F.aggregate("_polygons", F.lit(0), lambda n, p: n + F.size(p["edges"])).alias("n"))
+    assert most.where("n IS NULL").count() > 100  # inner cells, where no edge is tested
+    assert most.agg(F.avg("n")).first()[0] < 12
+
+
+def test_corners_and_borders_stay_exact_in_small_cells(spark):
+    """Every corner and midpoint of a border lies in the zone, whatever cell it falls into."""
+    rng = random.Random(8)
+    ring = [(2 * round(x * 50_000) / 100_000, 2 * round(y * 50_000) / 100_000) for x, y in _ragged_ring(rng, 0, 0, 0.2, 300)]
+    df = spark.createDataFrame([(1, 7, "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in ring) + "))")],
+                               "zone_id bigint, market_id bigint, g string")
+    index = build_zone_index(df.select("zone_id", "market_id", G.wkt_to_shape(F.col("g")).alias("shape")))
+    on_border = ring[1:] + [(round((a[0] + b[0]) / 2, 5), round((a[1] + b[1]) / 2, 5)) for a, b in zip(ring, ring[1:])]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(on_border)], "pid bigint, lon double, lat double")
+    assert locate_points(points, index).count() == len(on_border)
+
+
+def test_no_zones(spark):
+    zones = spark.createDataFrame([(1, 7, None)], f"zone_id bigint, market_id bigint, shape {G.SHAPE_TYPE}")
+    points = spark.createDataFrame([(1, 0.5, 0.5)], "pid bigint, lon double, lat double")
+    assert locate_points(points, build_zone_index(zones)).count() == 0
