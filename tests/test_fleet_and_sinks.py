@@ -50,6 +50,9 @@ def test_rides_rewrite_replaces_only_its_round(spark, scratch):
     b = a.where("market_id = 1").withColumn("rider_id", F.lit(99).cast("bigint"))
     second = {r["folder"]: r["rider_id"] for r in S.write_rides(spark, b, out).collect()}
     assert second == {"1-20260302-100200": 99, "2-20260302-100400": 11}
+    on_disk = {name for name in os.listdir(out) if not name.startswith(("_", "."))}
+    assert on_disk == {"1-20260302-100200", "2-20260302-100400"}
+    assert S.write_rides(spark, a.where("false"), out).count() == 2
     row = [r for r in first if r["rider_id"] == 10][0]
     assert (row["pickup_lat"], row["driver_lat"]) == (0.1, 1e-7)
 
