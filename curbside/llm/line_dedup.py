@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,6 +26,10 @@ from curbside.llm.common import saved
 WINDOW_PIECES = 3
 # Between two sentences of a line, but not after an initial or a list number.  Java and Python read it alike.
 SENTENCE_END = r"(?<=[.!?] )(?<! [A-Z0-9][.] )(?=[^ \n])|(?<=[。！？])(?=[^ \n。！？」』”])"
+# The same cuts, but for the wide marks, with the blank before the cut taken out.  It starts with a character, which is
+# much faster to search for; pieces are compared without surrounding blanks anyway.
+QUICK_CUT = r"[\n ](?:(?<=\n)|(?<=[.!?] )(?<! [A-Z0-9][.] )(?=[^ \n]))"
+WIDE_MARKS = "。！？"
 LONG_WORDS = 50
 STEP_ROWS = 512
 MAX_BROADCAST_IDS = 1_000_000  # some 50 MB
@@ -42,7 +48,9 @@ def piece_windows(docs: DataFrame) -> DataFrame:
 
     Pieces are compared without surrounding blanks.
     """
-    pieces = docs.select("doc_id", "copy", F.transform(F.split("text", f"\n|{SENTENCE_END}"), lambda x: F.trim(x)).alias("pieces"))
+    wide = reduce(or_, [F.col("text").contains(mark) for mark in WIDE_MARKS])
+    cut = F.when(wide, F.split("text", f"\n|{SENTENCE_END}")).otherwise(F.split("text", QUICK_CUT))
+    pieces = docs.select("doc_id", "copy", F.transform(cut, lambda x: F.trim(x)).alias("pieces"))
     hashed = pieces.select("doc_id", "copy", F.filter(F.transform("pieces", lambda x, i: F.struct(
         F.xxhash64(x).alias("a"), F.xxhash64(F.lit(WINDOW_PIECES), x).alias("b"), i.alias("at"),
         (F.length(x) - F.length(F.replace(x, F.lit(" "))) + (x != "").cast("int")).alias("words"))),

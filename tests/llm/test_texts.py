@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbside.llm import bpe, language_id, line_dedup, syncmers, toxicity
@@ -64,6 +65,17 @@ def test_passage_within_lines_goes(spark):
     assert (got[1]["n_lines"], got[1]["n_removed"]) == (3, 1)
 
 
+def test_both_ways_to_cut_a_text_agree(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choices(" .!?A1x\n", k=rng.randint(0, 30))) for _ in range(5000)]
+    same = F.transform(F.split("text", f"\n|{line_dedup.SENTENCE_END}"), lambda x: F.trim(x)) == F.transform(
+        F.split("text", line_dedup.QUICK_CUT), lambda x: F.trim(x))
+    assert documents(spark, texts).where(~same).count() == 0
+    wide = "一。二。三。"
+    got = by_id(line_dedup.remove_repeated_lines(documents(spark, [wide, f"四。{wide}五"])))
+    assert got[1]["text"] == "四。五"
+
+
 def test_line_removal_of_repeated_and_missing_ids(spark):
     rows = [(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (1, "d\ne\nf\ng"), (1, "h\na\nb\nc"), (2, "a\nb\nc")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
