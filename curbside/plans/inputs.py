@@ -107,11 +107,14 @@ class DispatchInputs:
 
 class StoredInputs(DispatchInputs):
     """Inputs that take zones and travel times from stored base tables; ``root``
-    holds the messages and positions only."""
+    holds the messages and positions only.  ``travel_times_table`` names a
+    catalog table to use instead (see ``save_travel_times_table``)."""
 
-    def __init__(self, spark: SparkSession, root: str, base_root: str, interval_s: int = DEFAULT_INTERVAL_S):
+    def __init__(self, spark: SparkSession, root: str, base_root: str, interval_s: int = DEFAULT_INTERVAL_S,
+                 travel_times_table: str | None = None):
         super().__init__(spark, root, interval_s)
         self.base_root = base_root
+        self.travel_times_table = travel_times_table
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -119,7 +122,8 @@ class StoredInputs(DispatchInputs):
 
     @cached_property
     def travel_times(self) -> DataFrame:
-        stored = self.spark.read.parquet(f"{self.base_root}/{TRAVEL_TIMES_BASE}")
+        stored = (self.spark.table(self.travel_times_table) if self.travel_times_table
+                  else self.spark.read.parquet(f"{self.base_root}/{TRAVEL_TIMES_BASE}"))
         return stored.select(F.col("src_zone").alias("sourceid"), F.col("dst_zone").alias("destid"), "hod",
                              F.col("mean_s").alias("mean_travel_time"),
                              F.col("std_s").alias("standard_deviation_travel_time"))

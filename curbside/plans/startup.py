@@ -38,7 +38,8 @@ def store_base_tables(spark: SparkSession, files: CityFiles, base_root: str) ->
 
 
 def dispatch_from_base(spark: SparkSession, root: str, base_root: str, interval_s: int = DEFAULT_INTERVAL_S,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, travel_times_table: str | None = None) -> DataFrame:
     """``dispatch.dispatch_history`` over the messages and positions in ``root``,
-    with zones and travel times from the stored base tables."""
-    return write_dispatch(StoredInputs(spark, root, base_root, interval_s), out_dir)
+    with zones and travel times from the stored base tables, or travel times
+    from the catalog table ``travel_times_table``."""
+    return write_dispatch(StoredInputs(spark, root, base_root, interval_s, travel_times_table), out_dir)

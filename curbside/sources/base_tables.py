@@ -66,6 +66,20 @@ def build_travel_times_base(spark: SparkSession, raw: DataFrame, out_root: str)
     return spark.read.parquet(path).select("src_zone", "dst_zone", "hod", "mean_s", "std_s", "geo_mean_s", "geo_std")
 
 
+def save_travel_times_table(travel_times: DataFrame, table: str, buckets: int | None = None, path: str | None = None) -> None:
+    """Save stored travel times as a new catalog table, bucketed by zone pair and hour.
+
+    Jobs that look up travel times then shuffle only their own rows, never the
+    table.  ``buckets`` should be no less than ``spark.sql.shuffle.partitions``
+    (the default), or Spark may still deal the table anew.  ``path`` places the
+    files outside the warehouse.  An existing table is an error.
+    """
+    keys = ["src_zone", "dst_zone", "hod"]
+    n = buckets or int(travel_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = travel_times.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).sortBy(*keys)
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+
+
 def build_cell_points_base(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     path = os.path.join(out_root, CELL_POINTS_BASE)
     _write(cell_points(raw), path)

@@ -3,8 +3,13 @@
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
+from curbside.operators.costs import known_history
 from curbside.plans.base_tables import load_base_tables, rebuild_base_tables
+from curbside.plans.inputs import StoredInputs
+from curbside.plans.startup import dispatch_from_base
+from curbside.sources.base_tables import save_travel_times_table
 
 
 def test_markets_are_counted_from_storage_alone(spark, scratch):
@@ -43,3 +48,41 @@ def test_market_counts_of_raw_tables(spark, data_dir):
         FROM z LEFT JOIN '{root}/travel_times.parquet' t ON t.sourceid = z.movement_id
                LEFT JOIN z d ON d.movement_id = t.destid AND d.market_id = z.market_id
         GROUP BY ALL ORDER BY 1""").fetchall()
+
+
+def _steps_above(plan: str, scan: str) -> list[str]:
+    """The steps that rows of a scan pass through, from a plan printed as a tree."""
+    lines = plan.split("\n")
+    at = next(i for i, line in enumerate(lines) if scan in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    steps, level = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if line.strip() and depth(line) < level:
+            steps.append(line)
+            level = depth(line)
+    return steps
+
+
+def test_bucketed_travel_times_are_never_shuffled(spark, data_dir, scratch):
+    root, name = os.path.join(data_dir, "sf0.001"), "bucketed_travel_times"
+    rebuild_base_tables(spark, root, scratch)
+    stored = StoredInputs(spark, root, scratch)
+    plain = spark.read.parquet(f"{scratch}/travel_times_base")
+    save_travel_times_table(plain, name, path=f"{scratch}/{name}")
+    bucketed = StoredInputs(spark, root, scratch, travel_times_table=name)
+    keys = plain.select("src_zone", "dst_zone", "hod")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = {}
+        for kind, inputs, scan in (("plain", stored, "std_s"), ("bucketed", bucketed, name)):
+            found = known_history(keys, inputs.travel_times)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            line = next(x for x in plan.split("\n") if "FileScan" in x and scan in x)
+            shuffled[kind] = any("Exchange" in step for step in _steps_above(plan, line))
+            assert found.where("avg_s IS NOT NULL").count() > 0
+        assert shuffled == {"plain": True, "bucketed": False}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    total = lambda rides: sorted(map(tuple, rides.groupBy("market_id").agg(F.count("*"), F.round(F.sum("cost_s"), 3)).collect()))
+    assert total(dispatch_from_base(spark, root, scratch, travel_times_table=name)) == total(dispatch_from_base(spark, root, scratch)) != []
