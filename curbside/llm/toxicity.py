@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.common import rows_of
+from curbside.llm.common import rows_of, saved
 
 SAMPLE_DOCS = 8_000
 STEM_LETTERS = range(3, 13)
@@ -32,8 +32,9 @@ THRESHOLD = 0.3
 SCORED_SCHEMA = "doc_id bigint, score double, predicted int"
 
 # Letters of other scripts, digits and signs, each with the Latin letter it is used for.
-LOOK_ALIKES = dict(zip("абеёзікмнортухсԁјѕѡ" "αβεηικνορτυχω" "0134578@$€",
-                       "abee3ikmhoptyxcdjsw" "abenikvoptuxw" "oieastbase"))
+# A 1 or a bar stands for i as well as for l, so these two letters fold to one.
+LOOK_ALIKES = dict(zip("абеёзікмнортухсԁјѕѡ" "αβεηικνορτυχω" "0134578@$€" "l|",
+                       "abeeeikmhoptyxcdjsw" "abenikvoptuxw" "oieastbase" "ii"))
 
 
 class Folding(dict):
@@ -64,9 +65,9 @@ class Lexicon:
     def matcher(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for stem, weight in self.stems.items():
-            found.add_word(f" {stem}", weight)
+            found.add_word(f" {stem.translate(FOLD)}", weight)
         for word, weight in self.exceptions.items():
-            found.add_word(f" {word} ", -weight)
+            found.add_word(f" {word.translate(FOLD)} ", -weight)
         found.make_automaton()
         return found
 
@@ -81,8 +82,8 @@ class Lexicon:
         return density / (density + self.cut * (1 / THRESHOLD - 1)) if density > 0 else 0.0
 
 
-def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
-    """Word beginnings that mark toxic texts.
+def learn_lexicon(texts: Iterable[tuple[str, int]]) -> Lexicon:
+    """Word beginnings that mark toxic texts, from the folded words of texts and whether each is toxic.
 
     Words known from two or more clean texts are harmless.  Of the others,
     every beginning is weighed by how much more often it occurs in toxic texts;
@@ -91,7 +92,7 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
     """
     # Copies would make chance look like evidence: one text counts of those that share their lowest word hashes.
     words = {(tuple(nsmallest(3, (crc32(w.encode()) for w in ws))), y): ws
-             for ws, y in ((set(map(intern, fold(t).split())), y) for t, y in zip(texts, toxic))}
+             for ws, y in ((set(map(intern, t.split())), y) for t, y in texts)}
     bad = [ws for (_, y), ws in words.items() if y]
     clean = [ws for (_, y), ws in words.items() if not y]
     if not bad or not clean:
@@ -114,22 +115,37 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
             continue
         stems[stem] = math.log((a + 0.5) / (len(bad) + 1)) - math.log((b + 0.5) / (len(clean) + 1))
     exceptions = {w: stems[w[:n]] for w in harmless for n in STEM_LETTERS if w[:n] in stems}
-    lexicon = Lexicon(stems, exceptions)
-    matcher = lexicon.matcher()
-    found = sorted(d for t, y in zip(texts, toxic) if y and (d := lexicon.density(matcher, t)) > 0)
-    lexicon.cut = found[len(found) // 20] / 2 if found else 0.0
-    return lexicon
+    return Lexicon(stems, exceptions)
+
+
+def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, texts, toxic in rows_of(batches):
+        words = [" ".join(sorted(set(fold(t).split()))) for t in texts]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(words, pa.string()), pa.array(toxic, pa.int32())],
+                                         ["doc_id", "words", "is_toxic"])
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lexicon:
     """Learn from the texts of ``docs`` (``doc_id, text``) that ``labels``
     (``doc_id, toxic``) marks 0 or 1: a sample of ``sample_docs`` of the labels,
-    chosen by a hash of the id.  Rows without text or label do not count."""
+    chosen by a hash of the id.  Rows without text or label do not count.  Only
+    the distinct words of a text reach the driver, however long it is."""
     chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("is_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
-    sample = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .orderBy("doc_id").select("text", "is_toxic").collect())
-    return learn_lexicon([r["text"] for r in sample], [r["is_toxic"] for r in sample])
+    sample = saved(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    words = sample.mapInArrow(_distinct_words, "doc_id bigint, words string, is_toxic int").orderBy("doc_id", "words")
+    lexicon = learn_lexicon((r["words"], r["is_toxic"]) for r in words.toLocalIterator())
+
+    def densities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = lexicon.matcher()
+        for texts, in rows_of(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([lexicon.density(matcher, t) for t in texts], pa.float64())], ["density"])
+
+    if lexicon.stems:
+        toxic = sample.where("is_toxic = 1").select("text").mapInArrow(densities, "density double")
+        found = sorted(r["density"] for r in toxic.where("density > 0").collect())
+        lexicon.cut = found[len(found) // 20] / 2 if found else 0.0
+    return lexicon
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
