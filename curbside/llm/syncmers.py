@@ -5,7 +5,8 @@ of three characters is the first or the last one.  Whether a run is an anchor
 depends on its own characters alone, so an edit changes only the anchors that
 touch it, and equal passages have equal anchors at equal distances.  The
 fingerprint keeps the anchors with the smallest hashes, each with its position.
-Two fingerprints match where anchors agree in hash and all lie shifted alike.
+Two fingerprints match where anchors agree in hash and neighbours lie shifted
+alike; an insertion shifts what follows it, all by the same distance.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def fingerprint(text: str) -> np.ndarray:
-    """Up to 64 anchors by ascending hash, each at the first position of its run.
+def fingerprint(text: str, anchors: int = ANCHORS) -> np.ndarray:
+    """Up to ``anchors`` anchors by ascending hash, each at the first position of its run.
 
+    They are an even sample of all anchors of the text.  With 64 of them the
+    likeness of two long texts has a standard error of 0.06 at most.
     A text too short for an anchor has one for its whole content, an empty text none.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -57,28 +60,31 @@ def fingerprint(text: str) -> np.ndarray:
         for code in codes:
             whole = mix(np.array([whole]) + code)[0]
         hashes, at = np.array([whole >> np.uint64(32)] * (len(codes) > 0), np.uint64), np.zeros(int(len(codes) > 0), int)
-    out = np.empty(min(len(hashes), ANCHORS), ANCHOR)
-    out["hash"], out["position"] = hashes[:ANCHORS], at[:ANCHORS]
+    out = np.empty(min(len(hashes), anchors), ANCHOR)
+    out["hash"], out["position"] = hashes[:anchors], at[:anchors]
     return out
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, anchors: int = ANCHORS) -> float:
     """Share of anchors that two texts have in common, 0 to 1.
 
     Only hashes below the larger common bound are compared, where both
-    fingerprints are complete.  Shared anchors count if their shift is near the
-    middle one.  Two empty texts are alike.
+    fingerprints are complete.  A shared anchor counts if the shared one before
+    or after it has moved by nearly the same distance, or if there is no other.
+    Two empty texts are alike.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    bound = min(x["hash"][-1] if len(x) == ANCHORS else 0xFFFFFFFF for x in (a, b))
+    bound = min(x["hash"][-1] if len(x) == anchors else 0xFFFFFFFF for x in (a, b))
     a, b = a[a["hash"] <= bound], b[b["hash"] <= bound]
     if not len(a) or not len(b):
         return 0.0
     at = np.minimum(np.searchsorted(b["hash"].astype(np.uint32), a["hash"].astype(np.uint32)), len(b) - 1)
     same = b["hash"][at] == a["hash"]
-    shift = b["position"][at[same]].astype(np.int64) - a["position"][same]
-    placed = np.count_nonzero(np.abs(shift - np.median(shift)) <= SHIFT_SLACK) if len(shift) else 0
+    here, there = a["position"][same].astype(np.int64), b["position"][at[same]].astype(np.int64)
+    shift = (there - here)[np.argsort(here, kind="stable")]
+    alike = np.abs(np.diff(shift)) <= SHIFT_SLACK
+    placed = np.count_nonzero(np.r_[False, alike] | np.r_[alike, False]) if len(shift) > 1 else len(shift)
     return 2 * placed / (len(a) + len(b))
 
 
