@@ -89,10 +89,12 @@ def write_archives(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -
     payloads = pages.where("page_id is not null").select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     payloads = payloads.withColumn("sha1", F.sha1("payload"))
-    responses = payloads.groupBy("sha1").agg(F.max("page_id").alias("response_id"))
-    rows = payloads.join(responses, "sha1").select(
-        "page_id", "url", "payload", "sha1",
-        F.when(F.octet_length("payload") >= revisit_from_bytes, F.col("response_id")).otherwise(F.col("page_id")))
+    # Copies are found by digests alone.  Payloads then meet their verdict by page, so copies stay spread over all tasks.
+    digests = payloads.where(F.octet_length("payload") >= revisit_from_bytes).select("page_id", "sha1")
+    responses = digests.groupBy("sha1").agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = digests.join(responses, "sha1").where("page_id < response_id").select("page_id", "sha1", "response_id").distinct()
+    rows = payloads.join(revisits, ["page_id", "sha1"], "left").select(
+        "page_id", "url", "payload", "sha1", F.coalesce("response_id", "page_id"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
