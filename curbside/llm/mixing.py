@@ -10,6 +10,7 @@ calls for.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,7 +80,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     No cell gives more tokens than it has; the others make up for it.  Targets
     may contradict each other; the last one is then met, the others nearly.
     Stops when a sweep moves no weight by more than ``tolerance`` of the targets
-    it counts for, or after ``max_sweeps``.
+    it counts for, or after ``max_sweeps`` with a warning.
     """
     names = cells.columns
     for margin, shares in targets.items():
@@ -96,13 +97,18 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
         cells = cells.drop("before")
         if (moved or 0) <= tolerance:
             break
+    else:
+        warnings.warn(f"Weights still moved by {moved:.2g} of a target after {max_sweeps} sweeps; targets may be missed")
     return cells.select(*names, weight().alias("weight"))
 
 
-def described(docs: DataFrame, *others: str) -> DataFrame:
-    """``others, source, lang, topic, n_tokens`` of every document."""
-    return docs.select(*others, "source", "lang", topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
-                       token_count(F.col("text")).alias("n_tokens"))
+def described(docs: DataFrame, *others: str | Column) -> DataFrame:
+    """``others, source, lang, topic, n_tokens`` of every document.
+
+    The topic is that of the column ``topic`` if there is one, else it is found in the text.
+    """
+    topic = F.col("topic").cast("string") if "topic" in docs.columns else topic_of(F.coalesce("text", F.lit("")))
+    return docs.select(*others, "source", "lang", topic.alias("topic"), token_count(F.col("text")).alias("n_tokens"))
 
 
 def with_probability(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -135,15 +141,15 @@ def sample_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING,
     Each row is judged by itself: one without an id is drawn by its text.
     """
     rates = cell_rates(described(docs), powers, kept_share)
-    text_without_id = F.when(F.col("doc_id").isNull(), F.col("text"))  # a null leaves the hash of the id as it is
-    return (with_probability(docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))), rates)
-            .where(is_drawn(seed, "doc_id", text_without_id)).select(*docs.columns))
+    text_without_id = F.when(F.col("row.doc_id").isNull(), F.col("row.text"))  # a null leaves the hash of the id as it is
+    rows = described(docs, F.struct(*docs.columns).alias("row"))  # kept apart from the columns added here
+    return with_probability(rows, rates).where(is_drawn(seed, "row.doc_id", text_without_id)).select("row.*")
 
 
 def mix_documents(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, seed: int = 0, kept_share: float = KEPT_SHARE) -> DataFrame:
     """``doc_id, source, lang, topic, n_tokens, probability, is_selected`` of every document.
 
-    Takes ``doc_id, text, source, lang``; other columns are ignored.  The mix is
+    Takes ``doc_id, text, source, lang`` and, if there is one, ``topic``; other columns are ignored.  The mix is
     expected to hold ``kept_share`` of all tokens.  Its target shares are those of
     the tokens at hand, flattened by ``powers``; what is too rare to reach its
     share without repeating a document is kept whole.  A null source or language
