@@ -153,6 +153,14 @@ def test_fingerprints_survive_an_edit(spark):
     assert sum(got[i]["near_edited"] > got[i]["near_next"] for i in long) > 0.95 * len(long)
 
 
+def test_fingerprints_stay_alike_after_an_insertion():
+    texts = [t for t in random_texts(200, seed=8, vocabulary=3000) if len(t) > 150]
+    prints = [syncmers.fingerprint(t) for t in texts]
+    longer = [syncmers.fingerprint(t[:len(t) // 2] + "0123456789" * 4 + t[len(t) // 2:]) for t in texts]
+    alike = [syncmers.likeness(a, b) for a, b in zip(prints, longer)]
+    assert sum(alike) > 0.9 * len(texts) and min(alike) > 0.5
+
+
 def test_fingerprints_of_few_and_repeated_rows(spark):
     assert syncmers.edit_robustness(documents(spark, ["alone with its own text"])).count() == 1
     assert syncmers.edit_robustness(documents(spark, ["a"]).limit(0)).count() == 0
@@ -175,10 +183,10 @@ def test_toxicity_of_held_out_texts(spark, labelled):
     assert sum(got[i]["predicted"] == y for i, _, y in labelled if i >= 300) >= 97
     left = toxicity.without_toxic(rows, lexicon)
     assert left.columns == rows.columns and left.count() == sum(not r["predicted"] for r in got.values())
-    disguised = documents(spark, ["what a B10RFT3D thing", "what a blоrft thing", "what a fine thing"] + ODD_TEXTS)
+    disguised = documents(spark, ["what a B10RFT3D thing", "what a b1orft thing", "what a blоrft thing", "what a fine thing"] + ODD_TEXTS)
     seen = by_id(toxicity.score_toxicity(disguised, lexicon))
-    assert [seen[i]["predicted"] for i in range(3)] == [0, 1, 0] or [seen[i]["predicted"] for i in range(3)] == [1, 1, 0]
-    assert not any(seen[i + 3]["predicted"] for i in range(len(ODD_TEXTS)))
+    assert [seen[i]["predicted"] for i in range(4)] == [1, 1, 1, 0]
+    assert not any(seen[i + 4]["predicted"] for i in range(len(ODD_TEXTS)))
 
 
 def test_toxicity_exceptions_and_empty_labels(spark):
