@@ -7,10 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.timecols import trip_timestamp, utc_hour
+from curbside.functions.timecols import trip_timestamp, utc_date, utc_hour
+from curbside.operators.chaining import CHAIN_SCHEMA, count_cars
 from curbside.operators.costs import CostRules, best_travel_times, known_history
 from curbside.operators.spatial import locate_points, lowest_zone
 from curbside.plans.inputs import DispatchInputs
+from curbside.operators.trip_times import estimate_seconds, fit_trip_times
 from curbside.session import new_work_dir
 from curbside.sources.base_tables import pickup_rows
 
@@ -131,3 +133,52 @@ def forecast_pickups(spark: SparkSession, root: str, start: datetime = datetime(
     expected = F.col("n_zone") / (24 * days) * F.get(pattern, F.col("hod"))  # per day, in this hour
     return rows.select("zone_id", "market_id", F.timestamp_seconds(3600 * F.col("hour")).alias("hour_start"),
                        ((F.col("n_at_hour") + PATTERN_DAYS * expected) / (days + PATTERN_DAYS)).alias("predicted"), "actual")
+
+
+def market_trips(inp: DispatchInputs) -> DataFrame:
+    """``objectid, market_id, ts, duration, src_lat, src_lon, dst_lat, dst_lon, src_zone, dst_zone``
+    of every trip with a start time and a duration that stays within one market."""
+    points = {f"{end}_{axis}": F.col(f"{name}_block_{axis}{rest}") for end, name in (("src", "origin"), ("dst", "destination"))
+              for axis, rest in (("lat", "itude"), ("lon", "gitude"))}
+    trips = inp.table("taxi_trips").select("objectid", trip_timestamp(F.col("origindatetime_tr")).alias("ts"), "duration",
+                                           *[c.alias(k) for k, c in points.items()]).na.drop(subset=["ts", "duration", *points])
+    places = [trips.select(F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lon").alias("lon")) for end in ("src", "dst")]
+    zoned = lowest_zone(locate_points(places[0].union(places[1]).distinct(), inp.index), ["lat", "lon"]).checkpoint(eager=True)
+    for end in ("src", "dst"):
+        trips = trips.join(zoned.toDF(f"{end}_lat", f"{end}_lon", f"{end}_zone", f"{end}_market"), [f"{end}_lat", f"{end}_lon"])
+    return trips.where("src_market = dst_market").withColumnRenamed("src_market", "market_id").drop("dst_market")
+
+
+def estimate_trip_times(spark: SparkSession, root: str, cutoff: datetime = datetime(2026, 1, 25),
+                        model_dir: str | None = None) -> DataFrame:
+    """Estimated beside actual seconds of every trip from ``cutoff`` (UTC) on.
+
+    The model learns from the trips before and is kept in ``model_dir``
+    (default: a new folder in the shared checkpoint folder) for later estimates.
+    """
+    trips = market_trips(DispatchInputs(spark, root)).withColumn("actual_s", 60 * F.col("duration").cast("bigint"))
+    is_past = F.unix_micros("ts") < int(cutoff.replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+    path = f"{model_dir or new_work_dir(spark, 'trip-times')}/trip_time_model"
+    fit_trip_times(trips.where(is_past)).write.parquet(path)
+    return estimate_seconds(trips.where(~is_past), spark.read.parquet(path)).select("objectid", "market_id", "predicted_s", "actual_s")
+
+
+def minimum_fleet_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and day, the fewest cars that could have driven all trips, and the most trips under way at once.
+
+    A car needs the published mean travel time to its next trip.  Where there is
+    none it cannot go there: dispatch takes such times as longer than a day.
+    """
+    inp = DispatchInputs(spark, root)
+    end = F.timestamp_micros(F.unix_micros("ts") + 60_000_000 * F.col("duration").cast("bigint"))
+    trips = market_trips(inp).where("duration > 0").select(
+        "market_id", utc_date(F.col("ts")).alias("day"), F.unix_seconds("ts").alias("start_s"), F.unix_seconds(end).alias("end_s"),
+        "src_zone", "dst_zone", utc_hour(end).alias("end_hod")).checkpoint(eager=True)
+    group = ["market_id", "day"]
+    ends = trips.select(*group, F.col("dst_zone").alias("src_zone"), F.col("end_hod").alias("hod")).distinct()
+    starts = trips.select(*group, F.col("src_zone").alias("dst_zone")).distinct()
+    asked = inp.travel_times.join(ends.select(F.col("src_zone").alias("sourceid"), "hod").distinct(), ["sourceid", "hod"], "left_semi")
+    times = (best_travel_times(asked).where("avg_s is not null").join(ends, ["src_zone", "hod"])
+             .join(starts, [*group, "dst_zone"])
+             .select(F.col("market_id").alias("in_market"), F.col("day").alias("on_day"), "src_zone", "hod", "dst_zone", "avg_s"))
+    return trips.groupBy(*group).cogroup(times.groupBy("in_market", "on_day")).applyInPandas(count_cars, CHAIN_SCHEMA)
