@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.matching import solve_round
+from curbside.operators.matching import assign_rounds
 
 ROUND = ["market_id", "window_end"]
 NO_SECOND = 1.0e7  # value gap used when a bidder has a single object
@@ -61,10 +61,8 @@ def _award(owners: DataFrame, bids: DataFrame) -> DataFrame:
 
 def _exact(oriented: DataFrame, bound_met: bool) -> DataFrame:
     """Exact solve of every round in ``oriented`` (bidder/obj orientation kept)."""
-    solved = (oriented.select(*ROUND, F.col("bidder").alias("rider_id"), F.col("obj").alias("driver_id"),
-                              F.col("cost").alias("cost_s"))
-              .groupBy(*ROUND).applyInPandas(solve_round, "market_id bigint, window_end timestamp, rider_id bigint, "
-                                                          "driver_id bigint, cost_s double"))
+    solved = assign_rounds(oriented.select(*ROUND, F.col("bidder").alias("rider_id"), F.col("obj").alias("driver_id"),
+                                           F.col("cost").alias("cost_s")))
     swaps = oriented.select(*ROUND, "swap").distinct()
     return solved.join(swaps, ROUND).select(*ROUND, F.col("rider_id").alias("bidder"), F.col("driver_id").alias("obj"),
                                             F.col("cost_s").alias("cost"), "swap", F.lit(bound_met).alias("bound_met"))

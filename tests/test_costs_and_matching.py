@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from curbside.operators import costs as C
@@ -104,3 +105,19 @@ def test_large_round_with_ties_is_exact():
     assert match.tolist() == [(i + 1) % n for i in range(n)]
     few = sparse_assignment(np.array([0, 1, 2, 2]), np.array([0, 0, 0, 1]), np.array([5.0, 1.0, 2.0, 9.0]), 3, 2)
     assert few.tolist() == [-1, 0, 1]
+
+
+def test_rounds_are_solved_whole_wherever_batches_are_cut():
+    from curbside.operators.matching import solve_rounds
+    rng = np.random.default_rng(5)
+    rounds = {(market, end): rng.integers(1, 9, size=rng.integers(1, 5, size=2)).astype(float)
+              for market in (1, 2) for end in (10, 20, 30)}
+    edges = pd.DataFrame([(*key, r, d, cost) for key, costs in rounds.items() for (r, d), cost in np.ndenumerate(costs)],
+                         columns=["market_id", "end_us", "rider_id", "driver_id", "cost_s"])
+    edges = edges.loc[edges.index.repeat(2)]  # edges that are given twice count once
+    for size in (1, 3, len(edges)):
+        got = pd.concat(solve_rounds(edges.iloc[i:i + size] for i in range(0, len(edges), size)))
+        for key, chosen in got.groupby(["market_id", "end_us"]):
+            assert len(chosen) == chosen["rider_id"].nunique() == chosen["driver_id"].nunique() == min(rounds[key].shape)
+            assert chosen["cost_s"].sum() == _brute(rounds[key])
+        assert got.groupby(["market_id", "end_us"]).ngroups == len(rounds)
