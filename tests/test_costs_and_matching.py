@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbside.operators import costs as C
 from curbside.operators.auction import auction_assign
 from curbside.operators.matching import assign_rounds, min_cost_assignment
+from curbside.operators.rounds import candidate_pairs
 
 TT_SCHEMA = ("sourceid bigint, destid bigint, hod int, mean_travel_time float, standard_deviation_travel_time float, "
              "geometric_mean_travel_time float, geometric_standard_deviation_travel_time float")
@@ -28,6 +29,22 @@ def test_cost_hand_cases(spark):
     assert costs == {1: 420.0, 2: 750.0, 3: 900.0, 4: 399996.0}
 
 
+def test_pairs_find_history_that_riders_bring_along(spark):
+    at = F.lit("2026-03-02 10:00:00").cast("timestamp")
+    riders = spark.createDataFrame([(1, 1, 21, 0.0, 0.0), (1, 2, 30, 0.0, 0.0), (1, 3, 41, 0.0, 0.0)],
+                                   "market_id bigint, rider_id bigint, zone_id bigint, lat double, lon double")
+    drivers = spark.createDataFrame([(1, d, zone, 0.0, 0.0) for d, zone in ((11, 20), (12, 30), (13, 40))],
+                                    "market_id bigint, driver_id bigint, zone_id bigint, lat double, lon double")
+    riders, drivers = (side.withColumn("window_end", at) for side in (riders, drivers))
+    tt = spark.createDataFrame([(20, 21, 10, 600.0, 50.0, None, None), (20, 21, 10, 700.0, 10.0, None, None),
+                                (30, 30, 10, 80.0, 10.0, None, None), (40, 21, 10, None, 7.0, None, None),
+                                (40, 41, 11, 1.0, 1.0, None, None)], TT_SCHEMA)
+    columns = [*C.PAIR, "src_zone", "dst_zone", "hod", "avg_s", "std_s"]
+    joined = C.attach_travel_times(candidate_pairs(riders, drivers), tt).select(*columns)
+    found = C.attach_travel_times(candidate_pairs(C.riders_with_history(riders, tt), drivers), tt).select(*columns)
+    assert found.count() == 9 and sorted(found.collect()) == sorted(joined.collect())
+
+
 def test_rank_ties_and_shortlist(spark):
     rows = [(1, None, 1, d, avg, 1) for d, avg in zip(range(1, 6), [0.0, 300.0, 300.0, 300.0, 500.0])]
     df = spark.createDataFrame(rows, "market_id bigint, window_end timestamp, rider_id bigint, driver_id bigint, "
