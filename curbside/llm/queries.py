@@ -95,13 +95,13 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document in sixteen shuffled shards whose row counts differ by one at most."""
-    docs = table(spark, root, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs, F.col("doc_id"), SHARDS).select(
-        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    """Move every whole document into one of sixteen shuffled shards whose row
+    counts differ by one at most, and report what each shard then holds."""
+    sharded = sharding.shuffle_into_shards(table(spark, root, "documents"), F.col("doc_id"), SHARDS)
+    text = F.coalesce("row.text", F.lit(""))
+    return sharded.select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

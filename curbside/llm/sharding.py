@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.common import saved, shuffle_width
+from curbside.llm.common import shuffle_width
 
 BLOCKS_PER_PARTITION = 8
 
@@ -74,13 +74,13 @@ def shuffle_into_shards(df: DataFrame, key: Column, n_shards: int, seed: int = 0
 
     Slots run from 0 without gaps.  ``key`` should tell rows apart, so that a
     computation repeated after a failure deals them alike; rows that agree in
-    it are told apart by their other columns, and fully equal rows are
+    it are told apart by a hash of all columns, and fully equal rows are
     interchangeable.  Nulls in any column are allowed.
     """
     n_blocks = BLOCKS_PER_PARTITION * shuffle_width(df.sparkSession)
     whole = F.struct(*[df[c] for c in df.columns])
     rows = df.select(whole.alias("row"), key.alias("key")).select(
-        "row", "key", F.xxhash64(F.lit(seed), "key", "row").alias("mark"))
+        "row", "key", F.xxhash64(F.lit(seed), "key", "row").alias("mark"), F.xxhash64(F.lit(~seed), "row").alias("rest"))
     rows = rows.withColumn("block", F.pmod("mark", F.lit(n_blocks)).cast("int"))
 
     sizes = {r["block"]: r["count"] for r in rows.groupBy("block").count().collect()}  # n_blocks rows at most
@@ -90,16 +90,17 @@ def shuffle_into_shards(df: DataFrame, key: Column, n_shards: int, seed: int = 0
     cuts = df.sparkSession.createDataFrame(
         [(b, list(accumulate(c))) for b, c in zip(blocks, counts)], "block int, cuts array<bigint>")
 
-    in_block = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed + 1), "mark"), "key", "row")
+    in_block = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed + 1), "mark"), "key", "rest")
     dealt = (rows.withColumn("place", F.row_number().over(in_block)).join(F.broadcast(cuts), "block")
-             .select("row", "key", "mark", F.size(F.filter("cuts", lambda c: c < F.col("place"))).alias("shard")))
+             .select("row", "key", "mark", "rest", F.size(F.filter("cuts", lambda c: c < F.col("place"))).alias("shard")))
     # The second permutation orders each shard by a new hash; its leading part names a bin, so that no task holds a shard.
     n_bins = max(1, n_blocks // n_shards)
-    turned = saved(dealt.withColumn("turn", F.xxhash64(F.lit(seed + 2), "mark")).withColumn(
-        "bin", F.floor((F.shiftrightunsigned("turn", 32) * n_bins) / F.lit(1 << 32)).cast("int")))
+    # Places follow from hashes alone, so bins are counted without moving the rows, which move twice and are never stored.
+    turned = dealt.withColumn("turn", F.xxhash64(F.lit(seed + 2), "mark")).withColumn(
+        "bin", F.floor((F.shiftrightunsigned("turn", 32) * n_bins) / F.lit(1 << 32)).cast("int"))
     bins = turned.groupBy("shard", "bin").count()
     before = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bins.select("shard", "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    in_bin = Window.partitionBy("shard", "bin").orderBy(F.shiftrightunsigned("turn", 1), "turn", "key", "row")
+    in_bin = Window.partitionBy("shard", "bin").orderBy(F.shiftrightunsigned("turn", 1), "turn", "key", "rest")
     return (turned.withColumn("place", F.row_number().over(in_bin)).join(F.broadcast(offsets), ["shard", "bin"])
             .select("row", "shard", (F.col("offset") + F.col("place") - 1).alias("slot")))

@@ -92,6 +92,14 @@ def test_shards(spark, root, texts):
     assert {(r["law"], r["grown_shard"]) for r in rows} == {("rows", None)}
 
 
+def test_shards_receive_whole_documents(spark, root, monkeypatch):
+    dealt = []
+    shuffle = queries.sharding.shuffle_into_shards
+    monkeypatch.setattr(queries.sharding, "shuffle_into_shards", lambda df, *args: dealt.append(df) or shuffle(df, *args))
+    queries.shard_documents(spark, root)
+    assert dealt[0].columns == spark.read.parquet(f"{root}/documents.parquet").columns
+
+
 def test_archived_pages(spark, root, texts):
     last = {t or "": i for i, t in enumerate(texts)}
     want = {(i, len((t or "").encode()), base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode(),
