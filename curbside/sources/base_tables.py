@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.geometry import distinct_vertex_centre, wkt_to_shape
+from curbside.functions.reuse import once
 from curbside.functions.timecols import trip_timestamp
 
 TRAVEL_TIMES_BASE = "travel_times_base"
@@ -36,8 +37,8 @@ def cell_points(raw: DataFrame) -> DataFrame:
     """Heat-map cells with the centre of their outline; the outline is dropped."""
     centre = distinct_vertex_centre(wkt_to_shape(F.col("wktgeometry")))
     return raw.select(F.col("hexid").alias("cell_id"), F.col("daytype").alias("day_type"),
-                      F.col("traversals").cast("int").alias("traversals"),
-                      centre["lat"].alias("lat"), centre["lon"].alias("lon"))
+                      F.col("traversals").cast("int").alias("traversals"), once(centre).alias("_centre")).select(
+        "cell_id", "day_type", "traversals", "_centre.lat", "_centre.lon")
 
 
 def zone_rows(raw: DataFrame) -> DataFrame:

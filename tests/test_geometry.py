@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions import geometry as G
 from curbside.operators.spatial import build_zone_index, flag_lowest, locate_points
+from curbside.sources.base_tables import cell_points
 
 HAND_ZONES = [
     (1, 7, "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))"),
@@ -145,3 +146,11 @@ def test_no_zones(spark):
     zones = spark.createDataFrame([(1, 7, None)], f"zone_id bigint, market_id bigint, shape {G.SHAPE_TYPE}")
     points = spark.createDataFrame([(1, 0.5, 0.5)], "pid bigint, lon double, lat double")
     assert locate_points(points, build_zone_index(zones)).count() == 0
+
+
+def test_outlines_are_parsed_once_however_often_the_centre_is_read(spark):
+    cells = spark.createDataFrame([("a", "weekday", 3, "POLYGON ((0 0, 2 0, 2 4, 0 4, 0 0))"), ("b", "weekday", 1, None)],
+                                  "hexid string, daytype string, traversals int, wktgeometry string")
+    points = cell_points(cells).where("lat IS NOT NULL AND lon IS NOT NULL AND lat < 90")
+    assert [tuple(r) for r in points.collect()] == [("a", "weekday", 3, 2.0, 1.0)]
+    assert points._jdf.queryExecution().optimizedPlan().toString().count("array_distinct") == 1
