@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions import geometry as G
 from curbside.operators.spatial import build_zone_index, flag_lowest, locate_points
+from curbside.plans.inputs import DispatchInputs
 from curbside.sources.base_tables import cell_points
 
 HAND_ZONES = [
@@ -154,3 +155,12 @@ def test_outlines_are_parsed_once_however_often_the_centre_is_read(spark):
     points = cell_points(cells).where("lat IS NOT NULL AND lon IS NOT NULL AND lat < 90")
     assert [tuple(r) for r in points.collect()] == [("a", "weekday", 3, 2.0, 1.0)]
     assert points._jdf.queryExecution().optimizedPlan().toString().count("array_distinct") == 1
+
+
+def test_zones_of_one_small_file_are_cut_by_many_tasks(spark, scratch):
+    zones = [(i, 7, "z", f"POLYGON (({i} 0, {i + 1} 0, {i + 1} 1, {i} 1, {i} 0))") for i in range(50)] + [(50, 7, "z", None)]
+    (spark.createDataFrame(zones, "movement_id bigint, market_id bigint, display_name string, geometry string").coalesce(1)
+     .write.parquet(f"{scratch}/zones.parquet"))
+    cells = DispatchInputs(spark, scratch).index.cells
+    assert cells.select("zone_id").distinct().count() == 50
+    assert cells.select(F.spark_partition_id()).distinct().count() > 1
