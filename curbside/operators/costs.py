@@ -196,8 +196,8 @@ def dispatch_edges(riders: DataFrame, drivers: DataFrame, travel_times: DataFram
     """
     r_count = riders.groupBy(*ROUND).agg(F.count(F.lit(1)).alias("n_riders"))
     dz = drivers.groupBy(*ROUND, F.col("zone_id").alias("src_zone")).agg(F.count(F.lit(1)).alias("n_in_zone"))
-    rz = riders.select(*ROUND, F.col("zone_id").alias("dst_zone")).distinct()
-    zp = with_history(rz.join(dz, ROUND).join(r_count, ROUND), travel_times, rules)
+    rz = riders_with_history(riders.select(*ROUND, "zone_id").distinct().join(r_count, ROUND), travel_times)
+    zp = attach_travel_times(rz.withColumnRenamed("zone_id", "dst_zone").join(dz, ROUND), travel_times, rules)
     w_avg = Window.partitionBy(*ROUND, "dst_zone").orderBy("avg_s")
     w_tie = Window.partitionBy(*ROUND, "dst_zone", "avg_s")
     zp = (zp.withColumn("zone_rank", F.lit(1) + F.sum("n_in_zone").over(w_avg) - F.sum("n_in_zone").over(w_tie))

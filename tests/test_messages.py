@@ -54,3 +54,11 @@ def test_encode_then_decode_is_exact(spark):
                                             "cast(null as timestamp) as kafka_ts"))
     cols = ["kafka_offset", "rider_id", "lat", "lon", "request_ts"]
     assert sorted(orig.select(cols).collect()) == sorted(again.select(cols).collect())
+
+
+def test_message_fields_are_parsed_once_however_often_they_are_read(spark):
+    # A payload made up for the test.
+    text = '{"riderid": 5, "lat": -54.5, "lon": 10, "requestTime": "2026-03-02T00:00:01.5Z"}'
+    near = M.valid_requests(_msgs(spark, [text], "RIDER")).where("lat > -60 AND lat < 0 AND request_ts > '2026-01-01'")
+    assert near.count() == 1
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
