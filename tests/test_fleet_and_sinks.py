@@ -57,6 +57,18 @@ def test_rides_rewrite_replaces_only_its_round(spark, scratch):
     assert (row["pickup_lat"], row["driver_lat"]) == (0.1, 1e-7)
 
 
+def test_each_round_is_one_file_wherever_its_rides_come_from(spark, scratch):
+    rides = spark.range(0, 40, 1, 8).select(
+        F.lit(1).cast("bigint").alias("market_id"), F.timestamp_seconds(F.col("id") % 2 * 120).alias("window_end"),
+        F.col("id").alias("rider_id"), F.col("id").alias("driver_id"), F.timestamp_seconds(F.lit(0)).alias("request_ts"),
+        *(F.lit(0.5).alias(c) for c in ("pickup_lat", "pickup_lon", "driver_lat", "driver_lon")))
+    out = os.path.join(scratch, "rides")
+    assert S.write_rides(spark, rides, out).count() == 40
+    folders = [name for name in os.listdir(out) if not name.startswith(("_", "."))]
+    assert len(folders) == 2
+    assert all(len([f for f in os.listdir(os.path.join(out, name)) if f.endswith(".csv")]) == 1 for name in folders)
+
+
 def test_event_log_append_is_idempotent(spark, scratch):
     req = spark.createDataFrame([(0, 1, 5, -1.0, 2.0)], "kafka_partition int, kafka_offset bigint, rider_id bigint, lat double, lon double") \
         .withColumn("request_ts", F.lit("2026-03-02 10:00:00").cast("timestamp"))
