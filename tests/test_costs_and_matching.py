@@ -1,4 +1,5 @@
 import itertools
+import os
 import random
 
 import numpy as np
@@ -45,6 +46,58 @@ def test_pairs_find_history_that_riders_bring_along(spark):
     assert found.count() == 9 and sorted(found.collect()) == sorted(joined.collect())
 
 
+def _busy_round(spark, n_riders=12, n_drivers=40):
+    at = F.lit("2026-03-02 10:00:00").cast("timestamp")
+    riders = spark.range(n_riders).select(F.lit(1).cast("bigint").alias("market_id"), at.alias("window_end"), F.col("id").alias("rider_id"),
+                                          (F.col("id") % 3).alias("zone_id"), (F.col("id") / 100).alias("lat"), F.lit(0.0).alias("lon"))
+    drivers = spark.range(n_drivers).select(F.lit(1).cast("bigint").alias("market_id"), at.alias("window_end"), F.col("id").alias("driver_id"),
+                                            (F.col("id") % 7).alias("zone_id"), (F.col("id") / 90).alias("lat"), F.lit(0.0).alias("lon"))
+    # Zones 4 and 5 tie, and zone 6 has no history.
+    tt = spark.createDataFrame([(s, d, 10, float(100 * min(s, 4) + d), 5.0 + s, None, None) for s in range(6) for d in range(3)], TT_SCHEMA)
+    return riders, drivers, tt
+
+
+def test_ranks_of_zones_are_those_of_their_pairs(spark):
+    riders, drivers, tt = _busy_round(spark, n_riders=3)
+    columns = [*C.PAIR, "avg_s", "std_s", "rank"]
+    by_pair = C.rank_drivers(C.attach_travel_times(candidate_pairs(riders, drivers), tt))
+    by_zone = C.rank_drivers(C.attach_travel_times(candidate_pairs(C.riders_with_ranks(riders, drivers, tt), drivers), tt))
+    assert by_zone.count() == 120 and sorted(by_zone.select(*columns).collect()) == sorted(by_pair.select(*columns).collect())
+    assert "Window" not in by_zone.select(*columns)._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    routed = C.route_shortlist(C.shortlist(by_pair))
+    columns = [*C.PAIR, "duration_s", "cost_s"]
+    told = C.pair_costs(by_zone, routed).select(*columns).collect()
+    assert 0 < routed.count() < len(told) == 120
+    assert sorted(map(str, told)) == sorted(map(str, C.pair_costs(by_pair.drop("rank"), routed).select(*columns).collect()))
+
+
+def test_edges_hold_a_cheapest_matching_of_all_pairs(spark):
+    for n_riders, n_drivers in ((3, 40), (12, 40), (12, 5)):
+        riders, drivers, tt = _busy_round(spark, n_riders, n_drivers)
+        ranked = C.rank_drivers(C.attach_travel_times(candidate_pairs(riders, drivers), tt))
+        every = C.pair_costs(ranked, C.route_shortlist(C.shortlist(ranked)))
+        edges = C.dispatch_edges(riders, drivers, tt).edges
+        assert edges.groupBy("rider_id").count().where(F.col("count") != min(n_riders, n_drivers)).isEmpty()
+        assert edges.join(every, [*C.PAIR, "cost_s"], "left_anti").isEmpty()
+        best, got = (assign_rounds(rows).agg(F.count("cost_s"), F.sum("cost_s")).first() for rows in (every, edges))
+        assert tuple(got) == tuple(best) and got[0] == min(n_riders, n_drivers)
+
+
+def test_routed_times_take_little_space(spark):
+    pairs = spark.range(100_000).select(
+        F.lit(1).cast("bigint").alias("market_id"), F.lit("2026-03-02 10:00:00").cast("timestamp").alias("window_end"),
+        F.floor(F.col("id") / 100).alias("rider_id"), (F.col("id") % 100).alias("driver_id"),
+        *(F.lit(0.01).alias(f"{who}_{axis}") for who in ("rider", "driver") for axis in ("lat", "lon")))
+    before = _checkpoint_bytes(spark)
+    assert C.route_shortlist(pairs).count() > 80_000
+    assert _checkpoint_bytes(spark) - before < 250_000
+
+
+def _checkpoint_bytes(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+
 def test_rank_ties_and_shortlist(spark):
     rows = [(1, None, 1, d, avg, 1) for d, avg in zip(range(1, 6), [0.0, 300.0, 300.0, 300.0, 500.0])]
     df = spark.createDataFrame(rows, "market_id bigint, window_end timestamp, rider_id bigint, driver_id bigint, "
