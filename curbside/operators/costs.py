@@ -235,45 +235,37 @@ def dispatch_edges(riders: DataFrame, drivers: DataFrame, travel_times: DataFram
     (the other R - 1 riders can hold at most R - 1 of them).  So each rider
     keeps the shortlisted pairs (routed or fallback cost) plus the R cheapest
     non-shortlisted ones, which all cost the zone pair's fallback.  Ranks and
-    fallbacks are computed per (round, rider zone, driver zone); only the
-    chosen zone pairs are expanded to drivers, never the full R x D product.
+    fallbacks are computed per (round, rider zone, driver zone), and riders bring
+    along which drivers of each zone they need.  Riders and drivers meet once per
+    round, and pairs move once, to meet their routed times.
     """
-    r_count = riders.groupBy(*ROUND).agg(F.count(F.lit(1)).alias("n_riders"))
-    dz = drivers.groupBy(*ROUND, F.col("zone_id").alias("src_zone")).agg(F.count(F.lit(1)).alias("n_in_zone"))
-    rz = riders_with_history(riders.select(*ROUND, "zone_id").distinct().join(r_count, ROUND), travel_times)
-    zp = attach_travel_times(rz.withColumnRenamed("zone_id", "dst_zone").join(dz, ROUND), travel_times, rules)
-    w_avg = Window.partitionBy(*ROUND, "dst_zone").orderBy("avg_s")
-    w_tie = Window.partitionBy(*ROUND, "dst_zone", "avg_s")
-    zp = (zp.withColumn("zone_rank", F.lit(1) + F.sum("n_in_zone").over(w_avg) - F.sum("n_in_zone").over(w_tie))
-            .withColumn("fallback", F.col("avg_s") + F.lit(rules.sigmas) * F.col("std_s"))
-            .withColumn("short", F.col("zone_rank") <= F.lit(rules.shortlist_factor) * F.col("n_riders"))
-            .checkpoint(eager=True))
-
-    r = riders.select(*ROUND, "rider_id", F.col("zone_id").alias("dst_zone"),
-                      F.col("lat").alias("rider_lat"), F.col("lon").alias("rider_lon"))
-    d = drivers.select(*ROUND, "driver_id", F.col("zone_id").alias("src_zone"),
-                       F.col("lat").alias("driver_lat"), F.col("lon").alias("driver_lon"))
-
-    short_zp = zp.where("short").select(*ROUND, "dst_zone", "src_zone", "fallback")
-    shortlisted = short_zp.join(r, ROUND + ["dst_zone"]).join(d, ROUND + ["src_zone"])
+    zones = (ranked_zones(riders, drivers, travel_times, rules)
+             .withColumn("fallback", F.col("avg_s") + F.lit(rules.sigmas) * F.col("std_s"))
+             .withColumn("short", F.col("rank") <= F.lit(rules.shortlist_factor) * F.col("n_riders")))
+    # Of the zones outside the shortlist, the R cheapest drivers by (fallback, src_zone, driver_id).
+    before = (Window.partitionBy(*ROUND, "dst_zone").orderBy("short", "fallback", "src_zone")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    take = F.when(F.col("short"), F.col("n_in_zone")).otherwise(
+        F.col("n_riders") - F.coalesce(F.sum("n_in_zone").over(before), F.lit(0)))
+    zones = zones.withColumn("take", take).where("take > 0")
+    r = keep(with_zones(riders, zones, "needs", "fallback", "short", "take", "n_riders"), "round-riders").select(
+        *ROUND, "rider_id", F.col("lat").alias("rider_lat"), F.col("lon").alias("rider_lon"), "needs")
+    place = F.row_number().over(Window.partitionBy(*ROUND, "zone_id").orderBy("driver_id"))
+    d = drivers.select(*ROUND, "driver_id", F.col("zone_id").alias("src_zone"), F.col("lat").alias("driver_lat"),
+                       F.col("lon").alias("driver_lon"), place.alias("place"))
+    need = F.element_at("needs", F.col("src_zone"))
+    pairs = r.join(d, ROUND).where(F.col("place") <= need["take"]).select(
+        *PAIR, "rider_lat", "rider_lon", "driver_lat", "driver_lon", need["fallback"].alias("fallback"),
+        need["short"].alias("short"), need["n_riders"].alias("n_riders"))
+    shortlisted = pairs.where("short").drop("short")
     routed = route_shortlist(shortlisted, provider)
-    short_edges = (shortlisted.join(routed, PAIR, "left")
-                   .select(*PAIR, F.coalesce(F.col("duration_s").cast("double"), F.col("fallback")).alias("cost_s")))
-
-    # The R cheapest non-shortlisted drivers of each rider zone, by (fallback, src_zone, driver_id).
-    w_order = (Window.partitionBy(*ROUND, "dst_zone").orderBy("fallback", "src_zone")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    rest = (zp.where(~F.col("short"))
-            .withColumn("_before", F.coalesce(F.sum("n_in_zone").over(w_order), F.lit(0)))
-            .where(F.col("_before") < F.col("n_riders"))
-            .select(*ROUND, "dst_zone", "src_zone", "fallback", (F.col("n_riders") - F.col("_before")).alias("_take")))
-    d_ranked = d.withColumn("_k", F.row_number().over(Window.partitionBy(*ROUND, "src_zone").orderBy("driver_id")))
-    rest_drivers = rest.join(d_ranked, ROUND + ["src_zone"]).where(F.col("_k") <= F.col("_take"))
-    rest_edges = (rest_drivers.join(r.select(*ROUND, "dst_zone", "rider_id"), ROUND + ["dst_zone"])
-                  .select(*PAIR, F.col("fallback").alias("cost_s")))
-
-    all_edges = short_edges.unionByName(rest_edges).join(r_count, ROUND)
+
+    # Rows of a round come together once; adding up pairs and picking the R cheapest move nothing more.
+    answers = routed.select(*PAIR, "duration_s", *(F.lit(None).alias(c) for c in ("fallback", "n_riders")))
+    priced = (pairs.select(*PAIR, F.lit(None).cast("bigint").alias("duration_s"), "fallback", "n_riders").unionByName(answers)
+              .repartition(*ROUND).groupBy(*PAIR)
+              .agg(*(F.max(c).alias(c) for c in ("duration_s", "fallback", "n_riders")))
+              .withColumn("cost_s", F.coalesce(F.col("duration_s").cast("double"), F.col("fallback"))))
     w_best = Window.partitionBy(*ROUND, "rider_id").orderBy("cost_s", "driver_id")
-    edges = (all_edges.withColumn("_n", F.row_number().over(w_best))
-             .where(F.col("_n") <= F.col("n_riders")).select(*PAIR, "cost_s"))
+    edges = priced.withColumn("_n", F.row_number().over(w_best)).where(F.col("_n") <= F.col("n_riders")).select(*PAIR, "cost_s")
     return RoundEdges(edges=edges, shortlisted=shortlisted, routed=routed)
