@@ -40,6 +40,24 @@ def test_service_reports_agree_with_dispatch(spark, small):
     assert use[0] == totals[0] and 0 < use[1] <= 1440 and use[2] >= 0
 
 
+def test_latest_rides_match_only_the_newest_round_of_each_market(spark, small, monkeypatch):
+    matched, solve = [], dispatch.solve_rounds
+
+    def watched(edges):
+        matched.extend(edges.select("market_id", "window_end").distinct().collect())
+        return solve(edges)
+
+    rides = dispatch.dispatch_history(spark, small)
+    as_of = rides.agg(F.percentile_approx("window_end", 0.5)).first()[0]
+    monkeypatch.setattr(dispatch, "solve_rounds", watched)
+    newest = rides.where(F.col("window_end") <= F.lit(as_of)).groupBy("market_id").agg(F.max("window_end")).collect()
+    got = dispatch.latest_rides(spark, small, as_of)
+    assert sorted(map(tuple, matched)) == sorted(map(tuple, newest)) != []
+    key = ["market_id", "window_end"]
+    assert sorted(map(tuple, got.groupBy(*key).count().collect())) == sorted(
+        map(tuple, rides.join(got, key, "left_semi").groupBy(*key).count().collect()))
+
+
 def test_optimum_of_pruned_edges_equals_optimum_of_all_pairs(spark, small):
     """The edges kept for matching lose nothing against the full pair costs."""
     from curbside.operators.matching import assign_rounds, assignment_totals
