@@ -83,6 +83,24 @@ def test_edges_hold_a_cheapest_matching_of_all_pairs(spark):
         assert tuple(got) == tuple(best) and got[0] == min(n_riders, n_drivers)
 
 
+def test_only_pairs_that_can_matter_are_made(spark):
+    riders, drivers, tt = _busy_round(spark, n_riders=3)
+    asked = []
+
+    def provider(pairs, unanswered=False):
+        asked.append(pairs)
+        return C.grid_route_provider(pairs, unanswered)
+
+    nearest = C.nearest_driver(C.cheapest_pairs(riders, drivers, tt, F.lit(1), provider).costs)
+    ranked = C.rank_drivers(C.attach_travel_times(candidate_pairs(riders, drivers), tt))
+    short = C.shortlist(ranked)
+    every = C.nearest_driver(C.pair_costs(ranked, C.route_shortlist(short)))
+    assert nearest.count() == 3 and sorted(nearest.collect()) == sorted(every.collect())
+    assert len(asked) == 1 and sorted(asked[0].select(*C.PAIR).collect()) == sorted(short.select(*C.PAIR).collect())
+    # One other driver per rider is enough to know the nearest; the round has 120 pairs.
+    assert C.cheapest_pairs(riders, drivers, tt, F.lit(1)).costs.count() == short.count() + 3
+
+
 def test_routed_times_take_little_space(spark):
     pairs = spark.range(100_000).select(
         F.lit(1).cast("bigint").alias("market_id"), F.lit("2026-03-02 10:00:00").cast("timestamp").alias("window_end"),
